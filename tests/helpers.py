@@ -62,3 +62,8 @@ def assert_same_rows(spark_df, con, sql: str) -> None:
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference: spark {g} vs duckdb {w}"
+
+
+def ddl_to_simple(ddl: str) -> str:
+    """``a bigint, b string`` to Spark's ``a:bigint,b:string``."""
+    return ",".join(part.strip().replace(" ", ":", 1) for part in ddl.split(", "))

@@ -3,7 +3,7 @@
 import pytest
 
 from shoplens.plans import sales
-from tests.helpers import assert_same_rows, duckdb_for
+from tests.helpers import assert_same_rows, duckdb_for, ddl_to_simple
 
 CASES = {
     "parse_area_orders": (sales.parse_area_orders, sales.PARSE_AREA_ORDERS_SQL,
@@ -55,9 +55,6 @@ def test_job_matches_reference_sql(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     job, sql, ddl = CASES[name]
     result = job(spark, data_dir)
-    assert result.schema.simpleString() == f"struct<{_ddl_to_simple(ddl)}>"
+    assert result.schema.simpleString() == f"struct<{ddl_to_simple(ddl)}>"
     assert_same_rows(result, duckdb_for(data_dir), sql)
 
-
-def _ddl_to_simple(ddl: str) -> str:
-    return ",".join(part.strip().replace(" ", ":", 1) for part in ddl.split(", "))
