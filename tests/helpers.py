@@ -33,7 +33,10 @@ def _cell(value):
     if isinstance(value, pd.Timestamp):
         return value.tz_localize(None).isoformat() if value.tzinfo else value.isoformat()
     if hasattr(value, "isoformat"):
-        return pd.Timestamp(value).isoformat()
+        stamp = pd.Timestamp(value)
+        if stamp.tzinfo is not None:
+            stamp = stamp.tz_convert("UTC").tz_localize(None)
+        return stamp.isoformat()
     if isinstance(value, (list, tuple)):
         return tuple(_cell(v) for v in value)
     if hasattr(value, "tolist"):
