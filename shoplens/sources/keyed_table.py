@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.sources.files import path_exists
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Create (or replace) a keyed table partitioned by ``partition_by``."""
@@ -32,49 +34,84 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return reader.parquet(path)
 
 
-def _stage(df: DataFrame, staging_root: str, partition_by: Sequence[str]) -> DataFrame:
-    staged = os.path.join(staging_root, f"stage-{uuid.uuid4().hex[:12]}")
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(staged)
-    return df.sparkSession.read.schema(df.schema).parquet(staged)
+def _stage(df: DataFrame, staging_root: str, partition_by: Sequence[str],
+           stage_path: str | None = None) -> DataFrame:
+    """Write ``df`` to a staging folder and read it back from there.
+
+    With a fixed ``stage_path`` a complete earlier staging (one with its
+    ``_SUCCESS`` marker) is reused, so a retried batch finishes from the same
+    content instead of recomputing it from a half-rewritten table.
+    """
+    spark = df.sparkSession
+    staged = stage_path or os.path.join(staging_root, f"stage-{uuid.uuid4().hex[:12]}")
+    if not (stage_path and path_exists(spark, f"{staged}/_SUCCESS")):
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(staged)
+    return spark.read.schema(df.schema).parquet(staged)
+
+
+def partition_values(spark: SparkSession, path: str, partition_by: Sequence[str],
+                     schema: str) -> DataFrame:
+    """The partition values present in a table."""
+    return read_table(spark, path, schema).select(*partition_by).distinct()
 
 
 def replace_partitions(spark: SparkSession, path: str, new_content: DataFrame,
                        touched: DataFrame, partition_by: Sequence[str],
-                       staging_root: str, schema: str) -> None:
+                       staging_root: str, schema: str, stage_path: str | None = None,
+                       may_empty: bool = True) -> None:
     """Replace the partitions listed in ``touched`` with ``new_content``.
 
     ``touched`` holds the partition values being rewritten (possibly to
-    nothing); ``new_content`` holds their complete new rows, in the table's
-    column order.
+    nothing); ``new_content`` holds their complete new rows. A table that
+    does not exist yet is created. Callers whose change only adds or updates
+    rows pass ``may_empty=False`` to skip the check for emptied partitions.
     """
     partition_by = list(partition_by)
-    staged = _stage(new_content, staging_root, partition_by)
+    columns = [c.split()[0] for c in schema.split(", ")]
+    new_content = new_content.select(*columns)
+    if not path_exists(spark, path):
+        write_table(new_content, path, partition_by)
+        return
+    staged = _stage(new_content, staging_root, partition_by, stage_path)
+    if not may_empty:
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(path))
+        return
     still_present = staged.select(*partition_by).distinct()
-    emptied = touched.join(still_present, partition_by, "left_anti").limit(1).count() > 0
+    existing = partition_values(spark, path, partition_by, schema)
+    emptied = (touched.select(*partition_by).distinct()
+               .join(existing, partition_by, "left_semi")
+               .join(still_present, partition_by, "left_anti").limit(1).count() > 0)
     if not emptied:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(path))
         return
     current = read_table(spark, path, schema)
     kept = current.join(touched.select(*partition_by).distinct(), partition_by, "left_anti")
-    whole = _stage(kept.unionByName(staged.select(*current.columns)), staging_root, partition_by)
+    whole = _stage(kept.unionByName(staged), staging_root, partition_by,
+                   f"{stage_path}-whole" if stage_path else None)
     (whole.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(*partition_by).parquet(path))
 
 
 def upsert_rows(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-                partition_by: Sequence[str], staging_root: str, schema: str) -> None:
+                partition_by: Sequence[str], staging_root: str, schema: str,
+                stage_path: str | None = None) -> None:
     """Set rows by key: updated keys take the new values, new keys are added,
     untouched rows stay. Only partitions holding an updated key are rewritten.
     """
     keys = list(keys)
     partition_by = list(partition_by)
+    columns = [c.split()[0] for c in schema.split(", ")]
+    if not path_exists(spark, path):
+        write_table(updates.select(*columns), path, partition_by)
+        return
     touched = updates.select(*partition_by).distinct()
     current = read_table(spark, path, schema).join(touched, partition_by, "left_semi")
-    columns = current.columns
     kept = current.join(updates.select(*keys), keys, "left_anti")
     merged = kept.unionByName(updates.select(*columns))
-    replace_partitions(spark, path, merged, touched, partition_by, staging_root, schema)
+    replace_partitions(spark, path, merged, touched, partition_by, staging_root, schema,
+                       stage_path, may_empty=False)
 
 
 def delete_rows(spark: SparkSession, path: str, condition, partition_by: Sequence[str],
