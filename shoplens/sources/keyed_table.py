@@ -21,9 +21,20 @@ from pyspark.sql import functions as F
 from shoplens.sources.files import path_exists
 
 
+def for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Groups rows by partition before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution merge small partitions and
+    split a skewed one, so each table partition gets a few right-sized files
+    instead of one small file per task, and a huge partition is still written
+    by many tasks.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Create (or replace) a keyed table partitioned by ``partition_by``."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    for_write(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -45,7 +56,7 @@ def _stage(df: DataFrame, staging_root: str, partition_by: Sequence[str],
     spark = df.sparkSession
     staged = stage_path or os.path.join(staging_root, f"stage-{uuid.uuid4().hex[:12]}")
     if not (stage_path and path_exists(spark, f"{staged}/_SUCCESS")):
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(staged)
+        for_write(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staged)
     return spark.read.schema(df.schema).parquet(staged)
 
 
