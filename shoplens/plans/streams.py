@@ -22,19 +22,19 @@ from shoplens.sources import keyed_table, tables
 from shoplens.streaming import expiry, replay, sinks
 from shoplens.streaming import orders as order_streams
 from shoplens.streaming import views as view_streams
-from shoplens.streaming.sources import replay_stream, stage_replay
+from shoplens.streaming.sources import batch_layout, replay_stream
 
 ROWS_PER_BATCH = 100_000
 
 
 def _order_stream(spark: SparkSession, data_dir: str, folder: str, rows_per_batch: int) -> DataFrame:
-    source = stage_replay(tables.order_log(spark, data_dir), f"{folder}/source", rows_per_batch)
-    return replay_stream(spark, source, tables.ORDER_LOG_SCHEMA)
+    return replay.replay(spark, tables.order_log(spark, data_dir), folder, tables.ORDER_LOG_SCHEMA,
+                         rows_per_batch)
 
 
 def _view_stream(spark: SparkSession, data_dir: str, folder: str, rows_per_batch: int) -> DataFrame:
-    source = stage_replay(tables.view_log(spark, data_dir), f"{folder}/source", rows_per_batch)
-    return replay_stream(spark, source, tables.VIEW_LOG_SCHEMA)
+    return replay.replay(spark, tables.view_log(spark, data_dir), folder, tables.VIEW_LOG_SCHEMA,
+                         rows_per_batch)
 
 
 def area_sales_stream(spark: SparkSession, data_dir: str,
@@ -192,9 +192,10 @@ def late_data_expiry(spark: SparkSession, data_dir: str, lateness: str = "6 hour
     for name, table, schema in (("orders", tables.order_log(spark, data_dir), tables.ORDER_LOG_SCHEMA),
                                 ("views", tables.view_log(spark, data_dir), tables.VIEW_LOG_SCHEMA)):
         source = f"{folder}/{name}_source"
-        partitions = max(1, -(-table.count() // rows_per_batch))
-        replay.stage_in_order(table, source, rows_per_batch, ["received_at", "msg_id"], partitions)
-        results.append(replay_stream(spark, source, schema))
+        rows_per_file, files = batch_layout(rows_per_batch)
+        partitions = max(1, -(-table.count() // rows_per_file))
+        replay.stage_in_order(table, source, rows_per_file, ["received_at", "msg_id"], partitions)
+        results.append(replay_stream(spark, source, schema, files))
     order_stream, view_stream = results
 
     orders = order_ops.parse_area_orders(order_stream).withColumn(
