@@ -138,7 +138,8 @@ uv_points AS (
          TRY_CAST(trim(max(CASE WHEN qualifier = 'uv' THEN value END)) AS BIGINT) AS uv
   FROM store
   WHERE table_name = 'uv_table'
-    AND (regexp_full_match(row_key, '[0-9]{12}') OR ends_with(row_key, '_lastest'))
+    AND (regexp_full_match(row_key, '[0-9]{12}')
+         OR regexp_full_match(row_key, '[0-9]{4}-[0-9]{2}-[0-9]{2}_lastest'))
   GROUP BY row_key
 )"""
 
