@@ -69,13 +69,15 @@ def partition_values(spark: SparkSession, path: str, partition_by: Sequence[str]
 def replace_partitions(spark: SparkSession, path: str, new_content: DataFrame,
                        touched: DataFrame, partition_by: Sequence[str],
                        staging_root: str, schema: str, stage_path: str | None = None,
-                       may_empty: bool = True) -> None:
+                       may_empty: bool = True, derived: bool = False) -> None:
     """Replace the partitions listed in ``touched`` with ``new_content``.
 
     ``touched`` holds the partition values being rewritten (possibly to
     nothing); ``new_content`` holds their complete new rows. A table that
     does not exist yet is created. Callers whose change only adds or updates
     rows pass ``may_empty=False`` to skip the check for emptied partitions.
+    A ``derived`` table is computed from other tables only, never from
+    itself, so it is written without a staged copy: a retry recomputes it.
     """
     partition_by = list(partition_by)
     columns = [c.split()[0] for c in schema.split(", ")]
@@ -83,6 +85,10 @@ def replace_partitions(spark: SparkSession, path: str, new_content: DataFrame,
     if not path_exists(spark, path):
         write_table(new_content, path, partition_by)
         return
+    if derived and not may_empty:
+        (for_write(new_content, partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+        return
     staged = _stage(new_content, staging_root, partition_by, stage_path)
     if not may_empty:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
