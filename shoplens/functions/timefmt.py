@@ -61,3 +61,22 @@ def local_date(instant: Column, offset_hours: int = 8) -> Column:
     """
     seconds = F.unix_seconds(instant) + F.lit(offset_hours * 3600)
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+
+
+def normalize_dates(df, column: str, fallback_ts=None, lenient: bool = False,
+                    name: str = "day"):
+    """Adds the day of the time text in ``column``, with a policy for bad values.
+
+    A real ``yyyy-MM-dd`` date at the start of the text is the day. With
+    ``lenient`` an impossible date rolls over the calendar (2014-02-30 is
+    2014-03-02). Text without a date gives ``fallback_ts``'s date when one is
+    given (a column or a value), else null, so the caller can reject the row.
+    """
+    from shoplens.functions.fields import lenient_day, parse_day
+
+    text = F.col(column)
+    day = lenient_day(text) if lenient else parse_day(text)
+    if fallback_ts is not None:
+        fallback = fallback_ts if isinstance(fallback_ts, Column) else F.lit(fallback_ts)
+        day = F.coalesce(day, F.to_date(fallback))
+    return df.withColumn(name, day)

@@ -216,3 +216,24 @@ def test_scalar_rules(spark):
     assert got == {1: (None, dt.date(2014, 3, 2)), 2: (None, dt.date(2015, 1, 1))}
     counts = spark.createDataFrame([(12345,), (7,)], "n bigint")
     assert [r[0] for r in counts.select(sales.grouped_count(F.col("n"))).collect()] == ["12,345", "7"]
+
+
+def test_key_helpers_and_date_policy(spark):
+    from shoplens.functions.timefmt import normalize_dates
+    from shoplens.operators import lookups
+    keys = spark.createDataFrame([("2026-03-01:7",), ("2026-03-01:cf:amt_7",)], "token string")
+    pairs = lookups.split_into(keys, "token", ["day", "province"]).orderBy("token").collect()
+    assert (pairs[0]["day"], pairs[0]["province"], pairs[0]["parts_ok"]) == ("2026-03-01", "7", True)
+    assert (pairs[1]["day"], pairs[1]["parts_ok"]) == (None, False)
+    composed = lookups.compose_key(keys.select(F.lit("2026-03-01").alias("d"), F.lit(3).alias("a")),
+                                   ["d", "a"], "_").first()["key"]
+    assert composed == "2026-03-01_3"
+    found = spark.createDataFrame([(1, None), (2, Decimal("1.00"))], "k int, value decimal(18,2)")
+    assert [r["k"] for r in lookups.drop_missing(found, "value").collect()] == [2]
+    texts = spark.createDataFrame([("2014-02-30 08:00:00",), ("never",), ("2014-01-07",)], "t string")
+    strict = [r["day"] for r in normalize_dates(texts, "t").collect()]
+    assert strict == [None, None, dt.date(2014, 1, 7)]
+    lenient = [r["day"] for r in normalize_dates(texts, "t", lenient=True).collect()]
+    assert lenient == [dt.date(2014, 3, 2), None, dt.date(2014, 1, 7)]
+    fallback = [r["day"] for r in normalize_dates(texts, "t", fallback_ts=dt.datetime(2014, 1, 9, 1)).collect()]
+    assert fallback == [dt.date(2014, 1, 9), dt.date(2014, 1, 9), dt.date(2014, 1, 7)]
