@@ -43,7 +43,7 @@ def order_fields(log: DataFrame, sep: str = TAB) -> DataFrame:
             .drop("_parts"))
 
 
-def reject_reason(fields: DataFrame | None = None) -> Column:
+def reject_reason() -> Column:
     """First failing check of strict order parsing, or null for a good row."""
     return (F.when(F.col("line").isNull(), F.lit(NULL_LINE))
             .when(F.col("n_fields") < ORDER_FIELDS, F.lit(TOO_FEW_FIELDS))

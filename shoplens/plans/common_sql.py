@@ -1,6 +1,6 @@
 """Shared DuckDB SQL text that states the parsing rules of the two topics.
 
-Each job module builds its reference SQL from these blocks; the tests run
+Each job module builds its DuckDB statements from these blocks; the tests run
 that SQL in DuckDB over the same Parquet tables and compare the results with
 the Spark jobs. The blocks are ``WITH``-clause members, joined by commas.
 """

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL."""
+"""Comparison of Spark results with DuckDB statements of the same jobs."""
 
 from __future__ import annotations
 

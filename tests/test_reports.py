@@ -21,7 +21,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_report_matches_reference_sql(spark, name, folder):
+def test_report_matches_duckdb_statement(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     job, sql, ddl = CASES[name]
     result = job(spark, data_dir)

@@ -49,7 +49,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_duckdb_statement(spark, name, folder):
     import os
     from tests.conftest import data_root
     data_dir = os.path.join(data_root(), folder)
