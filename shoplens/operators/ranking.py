@@ -12,16 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.session import checkpoint_root
+from shoplens.session import cut_lineage
 
 
 def dense_positions(df: DataFrame, key: str, position: str = "pos") -> DataFrame:
     """Adds the 1-based dense rank of ``key`` in ascending (byte) order."""
-    checkpoint_root(df.sparkSession)
-    tagged = (df.select(key).distinct().orderBy(key)
-              .select(key, F.spark_partition_id().alias("_pid"),
-                      F.monotonically_increasing_id().alias("_mid"))
-              .checkpoint(eager=True))
+    tagged = cut_lineage(df.select(key).distinct().orderBy(key)
+                         .select(key, F.spark_partition_id().alias("_pid"),
+                                 F.monotonically_increasing_id().alias("_mid")), "sorted_keys")
     per_partition = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"),
                                                 F.min("_mid").alias("_first"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.fields import MONEY
 from shoplens.functions.timefmt import minute_of
+from shoplens.operators.periods import beside_earlier
 
 WHOLE = "decimal(18,0)"
 
@@ -112,14 +113,11 @@ def compare_sales(totals: DataFrame, offset_days: int = 1, key: str = "area_id",
                   value: str = "amount") -> DataFrame:
     """Each code's total beside its total ``offset_days`` earlier.
 
-    A full outer join on (day, code) against the totals moved forward by the
-    offset, so a day missing on either side still gives a row. Not a ``lag``:
-    days can be missing.
+    A day missing on either side still gives a row (full outer semantics).
+    Not a ``lag``: days can be missing. Built in one pass over the totals
+    (:func:`shoplens.operators.periods.beside_earlier`), not a self-join.
     """
-    current = totals.select("day", key, F.col(value).alias(value))
-    earlier = totals.select(F.date_add("day", offset_days).alias("day"), key,
-                            F.col(value).alias(f"previous_{value}"))
-    return current.join(earlier, ["day", key], "full").select(
+    return beside_earlier(totals.select("day", key, value), [key], [value], offset_days).select(
         "day", key, value, f"previous_{value}")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.timefmt import (compact_day, day_text, hours_of_day, minute_key,
                                         minute_of, minute_of_day, time_title, whole_second)
+from shoplens.operators.periods import beside_earlier
 
 HOURS = 24
 
@@ -62,6 +63,18 @@ def hourly_profile(qualified: DataFrame) -> DataFrame:
     return qualified.groupBy("day").agg(F.array(*slots).cast("array<bigint>").alias("hourly"))
 
 
+def curve_points(qualified: DataFrame) -> DataFrame:
+    """Curve rows with the minute's own count ``n`` kept beside the running ``uv``."""
+    per_minute = (qualified.groupBy("day", minute_of(F.col("qualified_at")).alias("minute"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.max("qualified_at").alias("_last")))
+    so_far = (Window.partitionBy("day").orderBy("minute")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_minute.select(
+        "day", "minute", time_title(F.col("minute")).alias("time_title"),
+        hours_of_day(F.col("_last")).alias("x"), "n",
+        F.sum("n").over(so_far).cast("bigint").alias("uv"))
+
+
 def uv_curve(qualified: DataFrame) -> DataFrame:
     """Cumulative non-bounce count at every minute holding a qualification.
 
@@ -69,14 +82,7 @@ def uv_curve(qualified: DataFrame) -> DataFrame:
     of the minute's latest qualification, 6 places) and uv. The running sum
     is over one day's minutes, at most 1,440 rows per window partition.
     """
-    per_minute = (qualified.groupBy("day", minute_of(F.col("qualified_at")).alias("minute"))
-                  .agg(F.count(F.lit(1)).alias("_n"), F.max("qualified_at").alias("_last")))
-    so_far = (Window.partitionBy("day").orderBy("minute")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return per_minute.select(
-        "day", "minute", time_title(F.col("minute")).alias("time_title"),
-        hours_of_day(F.col("_last")).alias("x"),
-        F.sum("_n").over(so_far).cast("bigint").alias("uv"))
+    return curve_points(qualified).drop("n")
 
 
 def latest_uv_point(curve: DataFrame) -> DataFrame:
@@ -89,23 +95,37 @@ def compare_uv_curves(curve: DataFrame, offset_days: int = 1) -> DataFrame:
     """Each day's curve beside the curve ``offset_days`` earlier, by time of day.
 
     One row per day and minute of day where either day has a point:
-    day, time_title, uv, previous_uv.
+    day, time_title, uv, previous_uv. One pass over the curve.
     """
-    current = curve.select("day", minute_of_day(F.col("minute")).alias("_mod"),
-                           F.col("time_title").alias("_t1"), "uv")
-    earlier = curve.select(F.date_add("day", offset_days).alias("day"),
-                           minute_of_day(F.col("minute")).alias("_mod"),
-                           F.col("time_title").alias("_t0"), F.col("uv").alias("previous_uv"))
-    return (current.join(earlier, ["day", "_mod"], "full")
-            .select("day", F.coalesce("_t1", "_t0").alias("time_title"), "uv", "previous_uv"))
+    points = curve.select("day", minute_of_day(F.col("minute")).alias("_mod"), "time_title", "uv")
+    both = beside_earlier(points, ["_mod"], ["time_title", "uv"], offset_days)
+    return both.select("day", F.coalesce("time_title", "previous_time_title").alias("time_title"),
+                       "uv", "previous_uv")
+
+
+def _chart(points):
+    return F.transform(points, lambda p: F.struct(p["time_title"].alias("name"),
+                                                  p["x"].alias("x"), p["uv"].alias("y")))
 
 
 def series_json(curve: DataFrame) -> DataFrame:
     """Each day's curve as one JSON array of ``{name, x, y}`` in minute order."""
     points = F.sort_array(F.collect_list(F.struct("minute", "time_title", "x", "uv")))
-    chart = F.transform(points, lambda p: F.struct(p["time_title"].alias("name"),
-                                                   p["x"].alias("x"), p["uv"].alias("y")))
-    return curve.groupBy("day").agg(F.to_json(chart).alias("series"))
+    return curve.groupBy("day").agg(F.to_json(_chart(points)).alias("series"))
+
+
+def day_summary(points: DataFrame) -> DataFrame:
+    """Per day, from curve rows with counts (:func:`curve_points`), in one aggregation:
+    series (JSON chart points), latest (time_title, x, uv of the newest
+    point) and hourly (24 counts in hour order).
+    """
+    chart = F.sort_array(F.collect_list(F.struct("minute", "time_title", "x", "uv")))
+    hour = F.hour("minute")
+    slots = [F.sum(F.when(hour == h, F.col("n")).otherwise(F.lit(0))) for h in range(HOURS)]
+    return points.groupBy("day").agg(
+        F.to_json(_chart(chart)).alias("series"),
+        F.max_by(F.struct("time_title", "x", "uv"), "minute").alias("latest"),
+        F.array(*slots).cast("array<bigint>").alias("hourly"))
 
 
 def compose_row_keys(qualified: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.fields import MONEY
+from shoplens.functions.fields import MONEY, parse_day
 from shoplens.operators import dims
+from shoplens.operators.periods import beside_earlier
 from shoplens.operators import orders as order_ops
 from shoplens.operators import sales as sales_ops
 from shoplens.operators import traffic as traffic_ops
@@ -32,17 +33,14 @@ def area_report(spark: SparkSession, data_dir: str, offset_days: int = 1) -> Dat
 
 
 def area_rows(totals: DataFrame, area_dim: DataFrame, offset_days: int = 1) -> DataFrame:
+    both = beside_earlier(totals.select("day", "area_id", "amount"), ["area_id"], ["amount"], offset_days)
     days = totals.select("day").distinct()
     grid = dims.spread_over_members(days, area_dim, ["area_id", "area_name", "display_order"],
                                     ["string", "string", "int"])
-    current = totals.select("day", "area_id", F.col("amount").alias("_now"))
-    earlier = totals.select(F.date_add("day", offset_days).alias("day"), "area_id",
-                            F.col("amount").alias("_before"))
-    return (grid.join(current, ["day", "area_id"], "left")
-            .join(earlier, ["day", "area_id"], "left")
+    return (grid.join(both, ["day", "area_id"], "left")
             .select("day", "display_order", "area_id", "area_name",
-                    sales_ops.whole_units(F.col("_now")).alias("amount"),
-                    sales_ops.whole_units(F.col("_before")).alias("previous_amount")))
+                    sales_ops.whole_units(F.col("amount")).alias("amount"),
+                    sales_ops.whole_units(F.col("previous_amount")).alias("previous_amount")))
 
 
 AREA_REPORT_SQL = with_ctes(ORDER_TYPED_CTE) + """
@@ -86,18 +84,13 @@ def traffic_report(spark: SparkSession, data_dir: str, offset_days: int = 1) ->
     newest curve point).
     """
     views = view_ops.parse_views(tables.view_log(spark, data_dir))
-    qualified = traffic_ops.qualified_sessions(views)
-    curve = traffic_ops.uv_curve(qualified)
-    series = traffic_ops.series_json(curve)
-    previous = series.select(F.date_add("day", offset_days).alias("day"),
-                             F.col("series").alias("previous_series"))
-    latest = traffic_ops.latest_uv_point(curve).select(
-        "day", F.col("time_title").alias("latest_time_title"), F.col("x").alias("latest_x"),
-        F.col("uv").alias("latest_uv"))
-    hourly = traffic_ops.hourly_profile(qualified)
-    return (series.join(previous, "day", "left").join(hourly, "day", "left").join(latest, "day", "left")
-            .select("day", F.col("latest_uv").alias("uv"), "series", "previous_series", "hourly",
-                    "latest_time_title", "latest_x", "latest_uv"))
+    points = traffic_ops.curve_points(traffic_ops.qualified_sessions(views))
+    per_day = beside_earlier(traffic_ops.day_summary(points), [], ["series", "latest", "hourly"],
+                             offset_days)
+    return (per_day.where(F.col("series").isNotNull())
+            .select("day", F.col("latest.uv").alias("uv"), "series", "previous_series", "hourly",
+                    F.col("latest.time_title").alias("latest_time_title"),
+                    F.col("latest.x").alias("latest_x"), F.col("latest.uv").alias("latest_uv")))
 
 
 def daily_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,13 +103,31 @@ def daily_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = order_ops.province_orders(tables.order_log(spark, data_dir))
     sales = orders.groupBy("day").agg(F.sum("amount").cast(MONEY).alias("sales"),
                                       F.count(F.lit(1)).alias("order_rows"))
-    log = tables.view_log(spark, data_dir)
-    pv = traffic_ops.daily_page_views(view_ops.parse_views_exact(log)).withColumnRenamed("pv", "page_views")
-    visits = traffic_ops.daily_uv(view_ops.parse_views(log))
-    return (sales.join(pv, "day", "full").join(visits, "day", "full")
+    return (sales.join(view_metrics(tables.view_log(spark, data_dir)), "day", "full")
             .select("day", "sales", "order_rows", "page_views", "sessions", "uv"))
 
 
+def view_metrics(log: DataFrame, min_views: int = 2) -> DataFrame:
+    """Page views, sessions and non-bounce sessions per day from one parse of the topic.
+
+    Page views count exact three-field lines with a real date; sessions and
+    uv use the visit jobs' rows (three or more fields, a real date-time). A
+    row can count for one or both, always on the same day.
+    """
+    rows = view_ops.view_fields(log)
+    exact_day = F.when(F.col("n_fields") == 3, parse_day(F.col("time_text")))
+    visit = (F.col("n_fields") >= 3) & F.col("ts").isNotNull()
+    tagged = (rows.select("session_id", exact_day.alias("_exact_day"), visit.alias("_visit"),
+                          F.to_date("ts").alias("_visit_day"))
+              .where(F.col("_exact_day").isNotNull() | F.col("_visit")))
+    per_session = tagged.groupBy(F.coalesce("_visit_day", "_exact_day").alias("day"), "session_id").agg(
+        F.count_if(F.col("_exact_day").isNotNull()).alias("_pv"), F.count_if("_visit").alias("_views"))
+    return per_session.groupBy("day").agg(
+        F.sum("_pv").cast("bigint").alias("page_views"),
+        F.count_if(F.col("_views") > 0).alias("sessions"),
+        F.count_if(F.col("_views") >= min_views).alias("uv"))
+
+
 def approx_order_amount_median(spark: SparkSession, data_dir: str,
                                accuracy: int = 10_000) -> DataFrame:
     """Estimated median order amount per day and province code.

@@ -70,3 +70,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def _local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def cut_lineage(df, name: str = "intermediate"):
+    """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
+
+    Used where several branches of one job read the same derived table (for
+    example qualified sessions feeding a curve, an hourly profile and a
+    comparison): the raw topic is then scanned and parsed once instead of
+    once per branch. Unlike ``Dataset.checkpoint``, which runs the plan once
+    to count and again to save, the write computes it once; the table sits on
+    the shared checkpoint storage, so a lost executor does not lose it.
+    """
+    spark = df.sparkSession
+    path = os.path.join(run_folder(spark, name), "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
