@@ -237,3 +237,14 @@ def test_key_helpers_and_date_policy(spark):
     assert lenient == [dt.date(2014, 3, 2), None, dt.date(2014, 1, 7)]
     fallback = [r["day"] for r in normalize_dates(texts, "t", fallback_ts=dt.datetime(2014, 1, 9, 1)).collect()]
     assert fallback == [dt.date(2014, 1, 9), dt.date(2014, 1, 9), dt.date(2014, 1, 7)]
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from shoplens.__main__ import main, resolve
+    assert resolve("sales.area_daily_sales").__name__ == "area_daily_sales"
+    with pytest.raises(SystemExit):
+        resolve("os.system")
+    out = str(tmp_path / "result")
+    main(["traffic.daily_uv", sf001, out])
+    from shoplens.plans import traffic as traffic_jobs
+    assert spark.read.parquet(out).count() == traffic_jobs.daily_uv(spark, sf001).count() > 0
