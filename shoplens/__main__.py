@@ -19,6 +19,7 @@ MODULES = ("sales", "traffic", "store", "lookups", "reports", "streams")
 
 
 def resolve(name: str):
+    """The job function named ``<module>.<function>`` in :mod:`shoplens.plans`."""
     module_name, _, function = name.partition(".")
     if module_name not in MODULES or not function:
         raise SystemExit(f"job must be one of <{'|'.join(MODULES)}>.<function>, not {name!r}")
@@ -30,6 +31,7 @@ def resolve(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="shoplens", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="<module>.<function>, e.g. sales.area_daily_sales")
     parser.add_argument("data_dir", help="folder holding order_log.parquet, view_log.parquet, ...")

@@ -33,6 +33,7 @@ def area_report(spark: SparkSession, data_dir: str, offset_days: int = 1) -> Dat
 
 
 def area_rows(totals: DataFrame, area_dim: DataFrame, offset_days: int = 1) -> DataFrame:
+    """Dashboard rows of every area of ``area_dim`` for every day of ``totals``."""
     both = beside_earlier(totals.select("day", "area_id", "amount"), ["area_id"], ["amount"], offset_days)
     days = totals.select("day").distinct()
     grid = dims.spread_over_members(days, area_dim, ["area_id", "area_name", "display_order"],

@@ -20,18 +20,22 @@ DASHBOARD_AREAS = ("1", "2", "3", "4", "5")
 
 
 def area_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows as the area jobs read them (bad amounts count as 0.00)."""
     return order_ops.parse_area_orders(tables.order_log(spark, data_dir))
 
 
 def province_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted order rows of strict parsing, as the province jobs read them."""
     return order_ops.province_orders(tables.order_log(spark, data_dir))
 
 
 def area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales per area code."""
     return sales_ops.area_daily_sales(area_orders(spark, data_dir))
 
 
 def province_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales and order rows per province code."""
     return sales_ops.province_daily_totals(province_orders(spark, data_dir))
 
 

@@ -33,6 +33,7 @@ STATE_TABLE = "state"
 
 
 def store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's current cells, rebuilt from the write log."""
     return cellstore.materialize(tables.cell_puts(spark, data_dir))
 
 
@@ -201,6 +202,7 @@ def uv_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_curve_day(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
+    """Rewrite one day of the stored per-minute curve from the view topic; other days stay."""
     folder = run_folder(spark, "uv_day_backfill")
     path, staging = f"{folder}/curve", f"{folder}/staging"
     stored = cellstore.uv_points(cellstore.table_cells(store(spark, data_dir), VISITS_TABLE))

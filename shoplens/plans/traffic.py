@@ -18,14 +18,17 @@ from shoplens.sources import tables
 
 
 def views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View rows as the visit jobs read them."""
     return view_ops.parse_views(tables.view_log(spark, data_dir))
 
 
 def qualified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per session and day at its second view."""
     return traffic_ops.qualified_sessions(views(spark, data_dir))
 
 
 def curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cumulative non-bounce curve per day and minute."""
     return traffic_ops.uv_curve(qualified(spark, data_dir))
 
 

@@ -142,4 +142,5 @@ def delete_rows(spark: SparkSession, path: str, condition, partition_by: Sequenc
 
 
 def partition_filter(column: str, value) -> F.Column:
+    """Equality filter on one partition column."""
     return F.col(column) == F.lit(value)

@@ -35,6 +35,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of the stored table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
@@ -44,28 +45,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def order_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order topic as stored: one row per delivered message."""
     return read_table(spark, data_dir, "order_log")
 
 
 def view_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page-view topic as stored: one row per delivered message."""
     return read_table(spark, data_dir, "view_log")
 
 
 def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup calls: request id, function and space-separated keys."""
     return read_table(spark, data_dir, "lookup_requests")
 
 
 def cell_puts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed store's write log."""
     return read_table(spark, data_dir, "cell_puts")
 
 
 def state_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-batch deltas delivered to a transactional store."""
     return read_table(spark, data_dir, "state_deltas")
 
 
 def area_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area dimension."""
     return read_table(spark, data_dir, "area_dim")
 
 
 def province_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The province dimension."""
     return read_table(spark, data_dir, "province_dim")
