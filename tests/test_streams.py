@@ -182,3 +182,28 @@ def test_merging_a_batch_twice_changes_nothing(spark):
     assert got == {"s1": ([t[0], t[1]], 5), "s2": ([t[0], t[2]], 5), "s3": ([t[1], t[1]], 5)}
     qualified = {r["session_id"]: r["qualified_at"] for r in view_streams.qualified_from_state(twice).collect()}
     assert qualified == {"s1": t[1], "s2": t[2], "s3": t[1]}
+
+
+def test_kafka_records_map_to_topic_rows(spark):
+    from shoplens.operators import orders as order_ops
+    from shoplens.streaming.sources import topic_records
+    # Made-up Kafka records, shaped like the connector's output.
+    raw = spark.createDataFrame(
+        [(None, bytearray(b"1\t10.10\t2014-01-07 08:00:00\t1"), 2, 7, dt.datetime(2014, 1, 7, 0, 0, 1)),
+         (bytearray(b"k"), None, 0, 8, dt.datetime(2014, 1, 7, 0, 0, 2))],
+        "key binary, value binary, partition int, offset bigint, timestamp timestamp")
+    rows = topic_records(raw).orderBy("msg_offset").collect()
+    assert rows[0]["msg_id"] == (2 << 32) + 7 and rows[0]["line"].startswith("1\t10.10")
+    assert rows[1]["line"] is None and rows[1]["msg_key"] == "k"
+    parsed = order_ops.parse_orders(topic_records(raw)).orderBy("msg_id").collect()
+    assert [r["reject_reason"] for r in parsed] == ["null_line", None]
+
+
+def test_tap_shows_records_unchanged(spark):
+    folder = tempfile.mkdtemp(prefix="tap-")
+    log = tables.order_log(spark, odd())
+    stage_replay(log, f"{folder}/source", 3000)
+    stream = replay_stream(spark, f"{folder}/source", tables.ORDER_LOG_SCHEMA).select("msg_id", "line")
+    sinks.drain(sinks.tap_stream(stream, "tapped_orders"))
+    assert spark.table("tapped_orders").exceptAll(log.select("msg_id", "line")).count() == 0
+    assert spark.table("tapped_orders").count() == log.count()
