@@ -1,6 +1,7 @@
 """Streams end equal to the batch results, across batch splits, order and restarts."""
 
 import datetime as dt
+from decimal import Decimal
 import os
 import tempfile
 
@@ -207,3 +208,23 @@ def test_tap_shows_records_unchanged(spark):
     sinks.drain(sinks.tap_stream(stream, "tapped_orders"))
     assert spark.table("tapped_orders").exceptAll(log.select("msg_id", "line")).count() == 0
     assert spark.table("tapped_orders").count() == log.count()
+
+
+def test_area_stream_with_lateness_drops_only_too_late_rows(spark):
+    folder = tempfile.mkdtemp(prefix="area-late-")
+    base = dt.datetime(2026, 3, 1, 12, 0, 0)
+    # Made-up order lines: the last one is for the first day and arrives two days late.
+    lines = ["1\t10.00\t2026-03-01 10:00:00\t1", "2\t20.00\t2026-03-02 10:00:00\t1",
+             "3\t30.00\t2026-03-03 10:00:00\t1", "4\t40.00\t2026-03-01 11:00:00\t1"]
+    for i, line in enumerate(lines):
+        row = spark.createDataFrame([(i, 0, i, line, base + dt.timedelta(days=i))], tables.ORDER_LOG_SCHEMA)
+        stage_replay(row, f"{folder}/source/{i}", 10)
+        replay._order_modification_times(spark, f"{folder}/source/{i}")
+    stream = replay_stream(spark, f"{folder}/source/*", tables.ORDER_LOG_SCHEMA)
+    target = f"{folder}/area_sales"
+    sinks.drain(*order_streams.stream_area_sales(stream, target, f"{folder}/checkpoint",
+                                                 f"{folder}/quarantine", lateness="1 hour"))
+    got = {r["day"]: r["amount"] for r in
+           keyed_table.read_table(spark, target, order_streams.AREA_SALES_SCHEMA).collect()}
+    assert got == {dt.date(2026, 3, 1): Decimal("10.00"), dt.date(2026, 3, 2): Decimal("20.00"),
+                   dt.date(2026, 3, 3): Decimal("30.00")}
