@@ -9,8 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI casts, adaptive execution with skew
-# handling, and dynamic partition overwrite for keyed Parquet tables.
+# handling, dynamic partition overwrite for keyed Parquet tables, and the
+# RocksDB state store, which keeps streaming state on local disk rather than
+# in executor memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
