@@ -140,7 +140,3 @@ def delete_rows(spark: SparkSession, path: str, condition, partition_by: Sequenc
     remaining = current.join(touched, partition_by, "left_semi").where(~condition)
     replace_partitions(spark, path, remaining, touched, partition_by, staging_root, schema)
 
-
-def partition_filter(column: str, value) -> F.Column:
-    """Equality filter on one partition column."""
-    return F.col(column) == F.lit(value)
