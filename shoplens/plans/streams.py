@@ -19,7 +19,7 @@ from shoplens.operators import views as view_ops
 from shoplens.plans.common_sql import ORDER_TYPED_CTE, with_ctes
 from shoplens.session import run_folder
 from shoplens.sources import keyed_table, tables
-from shoplens.streaming import expiry, replay, sinks
+from shoplens.streaming import replay, sinks
 from shoplens.streaming import orders as order_streams
 from shoplens.streaming import views as view_streams
 from shoplens.streaming.sources import batch_layout, replay_stream
@@ -188,41 +188,24 @@ def late_data_expiry(spark: SparkSession, data_dir: str, lateness: str = "6 hour
     area code, null for page views) and value.
     """
     folder = run_folder(spark, "late_data_expiry")
-    results = []
+    streams_by_topic = {}
     for name, table, schema in (("orders", tables.order_log(spark, data_dir), tables.ORDER_LOG_SCHEMA),
                                 ("views", tables.view_log(spark, data_dir), tables.VIEW_LOG_SCHEMA)):
         source = f"{folder}/{name}_source"
         rows_per_file, files = batch_layout(rows_per_batch)
         partitions = max(1, -(-table.count() // rows_per_file))
         replay.stage_in_order(table, source, rows_per_file, ["received_at", "msg_id"], partitions)
-        results.append(replay_stream(spark, source, schema, files))
-    order_stream, view_stream = results
-
-    orders = order_ops.parse_area_orders(order_stream).withColumn(
-        "event_time", expiry.local_instant(F.coalesce("ts", F.col("day").cast("timestamp_ntz"))))
-    area = (expiry.expire_days(orders, "event_time", lateness)
-            .groupBy(expiry.day_window("event_time"), "area_id")
-            .agg(F.sum("amount").cast(MONEY).alias("value"))
-            .select(expiry.window_day().alias("day"), F.lit("area_sales").alias("metric"),
-                    F.col("area_id").alias("code"), "value"))
-    views = view_ops.parse_views_exact(view_stream).withColumn(
-        "event_time", expiry.local_instant(F.col("day").cast("timestamp_ntz")))
-    pv = (expiry.expire_days(views, "event_time", lateness)
-          .groupBy(expiry.day_window("event_time"))
-          .agg(F.count(F.lit(1)).cast(MONEY).alias("value"))
-          .select(expiry.window_day().alias("day"), F.lit("page_views").alias("metric"),
-                  F.lit(None).cast("string").alias("code"), "value"))
-    schema = "metric string, code string, value decimal(18,2), day date"
-    queries = []
-    for name, totals, keys in (("area_sales", area, ["day", "metric", "code"]),
-                               ("page_views", pv, ["day", "metric"])):
-        target = f"{folder}/{name}"
-        queries.append(totals.writeStream.outputMode("update")
-                       .option("checkpointLocation", f"{folder}/{name}_checkpoint")
-                       .foreachBatch(sinks.upsert_batches(target, keys, ["day"],
-                                                          f"{folder}/{name}_staging", schema))
-                       .trigger(availableNow=True).start())
+        streams_by_topic[name] = replay_stream(spark, source, schema, files)
+    area_target, pv_target = f"{folder}/area_sales", f"{folder}/page_views"
+    queries = order_streams.stream_area_sales(streams_by_topic["orders"], area_target,
+                                              f"{folder}/area_checkpoint", f"{folder}/quarantine",
+                                              lateness=lateness)
+    queries.append(view_streams.stream_page_views(streams_by_topic["views"], pv_target,
+                                                  f"{folder}/pv_checkpoint", lateness=lateness))
     sinks.drain(*queries)
-    return (keyed_table.read_table(spark, f"{folder}/area_sales", schema)
-            .unionByName(keyed_table.read_table(spark, f"{folder}/page_views", schema))
-            .select("day", "metric", "code", "value"))
+    area = keyed_table.read_table(spark, area_target, order_streams.AREA_SALES_SCHEMA).select(
+        "day", F.lit("area_sales").alias("metric"), F.col("area_id").alias("code"), "amount")
+    pv = keyed_table.read_table(spark, pv_target, view_streams.PAGE_VIEWS_SCHEMA).select(
+        "day", F.lit("page_views").alias("metric"), F.lit(None).cast("string").alias("code"),
+        F.col("pv").cast(MONEY).alias("amount"))
+    return area.unionByName(pv).withColumnRenamed("amount", "value")
