@@ -34,7 +34,8 @@ def for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Create (or replace) a keyed table partitioned by ``partition_by``."""
-    for_write(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    (for_write(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -56,7 +57,10 @@ def _stage(df: DataFrame, staging_root: str, partition_by: Sequence[str],
     spark = df.sparkSession
     staged = stage_path or os.path.join(staging_root, f"stage-{uuid.uuid4().hex[:12]}")
     if not (stage_path and path_exists(spark, f"{staged}/_SUCCESS")):
-        for_write(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staged)
+        # Static mode: only a whole-folder write leaves the _SUCCESS marker
+        # that tells a retry the staged copy is complete.
+        (for_write(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*partition_by).parquet(staged))
     return spark.read.schema(df.schema).parquet(staged)
 
 
