@@ -1,7 +1,9 @@
 """Run one shoplens job and write its result.
 
     python -m shoplens sales.area_daily_sales /data/tables /out/area_daily_sales
-    spark-submit --py-files shoplens.zip -m shoplens ...   (or a driver script)
+
+On a cluster, ship the package with ``spark-submit --py-files shoplens.zip``
+and submit this file (``shoplens/__main__.py``) with the same arguments.
 
 The job is named ``<module>.<function>`` within :mod:`shoplens.plans`
 (sales, traffic, store, lookups, reports, streams). The output path must not
