@@ -210,7 +210,10 @@ def backfill_curve_day(spark: SparkSession, data_dir: str, day: dt.date) -> Data
               .select("row_key", "time_title", "x", "uv",
                       F.try_to_date(F.substring("row_key", 1, 8), "yyyyMMdd").alias("day")))
     keyed_table.write_table(stored, path, ["day"])
-    views = view_ops.parse_views(tables.view_log(spark, data_dir)).where(F.col("day") == F.lit(day))
+    # A view of that day has a time field starting "<day> HH:mm:ss" right after a tab;
+    # the cheap text test (pushed to the scan) only skips lines that cannot qualify.
+    candidates = tables.view_log(spark, data_dir).where(F.col("line").contains(f"\t{day.isoformat()} "))
+    views = view_ops.parse_views(candidates).where(F.col("day") == F.lit(day))
     fresh = traffic_ops.uv_curve(traffic_ops.qualified_sessions(views)).select(
         F.date_format("minute", "yyyyMMddHHmm").alias("row_key"), "time_title", "x", "uv", "day")
     touched = spark.range(1).select(F.lit(day).alias("day"))
