@@ -3,8 +3,8 @@
 ``dense_rank()`` over a window with no partition key runs in one task. Here
 the distinct keys are range-partitioned and sorted across the cluster, each
 sorted partition is numbered locally, and a table with one row per
-partition supplies the offsets. The sorted keys are checkpointed so that both
-passes see the same partitioning.
+partition supplies the offsets. The sorted keys are written once to the
+checkpoint folder so that both passes see the same partitioning.
 """
 
 from __future__ import annotations
