@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from shoplens.functions.fields import MONEY
 from shoplens.operators import cellstore
 from shoplens.operators import orders as order_ops
-from shoplens.operators import views as view_ops
 from shoplens.plans.common_sql import ORDER_TYPED_CTE, with_ctes
 from shoplens.session import run_folder
 from shoplens.sources import keyed_table, tables
