@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -49,13 +49,15 @@ def build_session(app_name: str = "shoplens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the session has none (a local test run) is a fresh folder made
-    and registered, so that lineage cuts and stream checkpoints still work.
+    Intermediate tables and stream checkpoints must be readable by every
+    executor, so a cluster session without that setting is an error. Only a
+    local session, whose tasks all share one disk, gets a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all "
+                               "executors share; intermediate tables are written there")
         root = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -64,16 +66,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder under the checkpoint root for one run of ``job``."""
-    root = checkpoint_root(spark)
-    path = os.path.join(_local_path(root), "shoplens", f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
-
+    """The path of a new folder under the checkpoint root for one run of ``job``.
 
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    Nothing is created here: Spark's writers make the folder when they write.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/shoplens/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df, name: str = "intermediate"):
@@ -87,6 +84,6 @@ def cut_lineage(df, name: str = "intermediate"):
     the shared checkpoint storage, so a lost executor does not lose it.
     """
     spark = df.sparkSession
-    path = os.path.join(run_folder(spark, name), "table")
+    path = f"{run_folder(spark, name)}/table"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
