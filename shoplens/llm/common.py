@@ -15,7 +15,7 @@ BLANK_RUN = r"[\x20\x09-\x0D]+"
 
 #: Texts are worked on in slices of about this many bytes, which bounds the
 #: numpy arrays made for them; one longer text forms a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

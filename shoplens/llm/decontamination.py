@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.common import mix, runs, span_hashes, text_slices, window_hashes
+from shoplens.session import cut_lineage
 
 WINDOW = 5
 COVERAGE = 0.8
@@ -70,14 +71,19 @@ def canonical_words(raw: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, n
     return words, np.where(is_number | is_name | is_unit, values, np.uint64(0)), places
 
 
-def _windows(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Row, window hashes and slot values (a row for each window) of texts of five words or more."""
+def _windows(texts: pa.Array, within: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, window hashes and slot values (five for each window) of the windows in ``within``."""
     for first, raw, borders in text_slices(texts):
         words, slots, places = canonical_words(raw, borders)
-        for k, (start, end) in enumerate(zip(places[:-1], places[1:])):
-            if end - start >= WINDOW:
-                yield (first + k, window_hashes(words[start:end], WINDOW),
-                       np.lib.stride_tricks.sliding_window_view(slots[start:end], WINDOW))
+        if len(words) < WINDOW:
+            continue
+        windows = window_hashes(words, WINDOW)
+        at = np.arange(len(windows)) if within is None else np.flatnonzero(
+            within[windows & np.uint64(FILTER_SIZE - 1)])
+        row = np.searchsorted(places, at, "right") - 1
+        inside = at + WINDOW <= places[row + 1]  # not over the border to the next text
+        at, row = at[inside], row[inside]
+        yield first + row, windows[at], slots[at[:, None] + np.arange(WINDOW)]
 
 
 def template_windows(table: DataFrame, key: str, text: str, within: np.ndarray | None = None) -> DataFrame:
@@ -87,24 +93,14 @@ def template_windows(table: DataFrame, key: str, text: str, within: np.ndarray |
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, hashes, values = [], [], []
-            for row, window, slots in _windows(batch.column(2)):
-                if within is not None:
-                    hit = np.flatnonzero(within[window & np.uint64(FILTER_SIZE - 1)])
-                    if not len(hit):
-                        continue
-                    window, slots = window[hit], slots[hit]
-                both = np.unique(np.column_stack([window, slots]), axis=0)
-                rows.append(np.full(len(both), row))
-                hashes.append(both[:, 0])
-                values.append(both[:, 1:])
-            if rows:
-                at = pa.array(np.concatenate(rows))
+            for rows, hashes, values in _windows(batch.column(2), within):
+                both = np.unique(np.column_stack([rows.astype(np.uint64), hashes, values]), axis=0)
+                at = pa.array(both[:, 0].astype(np.int64))
                 slots = pa.FixedSizeListArray.from_arrays(
-                    pa.array(np.concatenate(values).reshape(-1).view(np.int64)), WINDOW)
+                    pa.array(np.ascontiguousarray(both[:, 2:]).reshape(-1).view(np.int64)), WINDOW)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(at), batch.column(1).take(at),
-                     pa.array(np.concatenate(hashes).view(np.int64)), slots.cast(pa.list_(pa.int64()))],
+                     pa.array(np.ascontiguousarray(both[:, 1]).view(np.int64)), slots.cast(pa.list_(pa.int64()))],
                     ["key", "digest", "window", "slots"])
 
     kind = table.schema[key].dataType.simpleString()
@@ -127,8 +123,8 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id"
     classes = items.select((F.col("window").bitwiseAND(F.lit(FILTER_SIZE - 1))).alias("c")).distinct().toArrow()
     within = np.zeros(FILTER_SIZE, bool)
     within[classes.column("c").to_numpy()] = True
-    hits = (template_windows(docs, doc_id, text, within)
-            .join(items.drop("item_id").dropDuplicates(["item", "window", "item_slots"]), "window"))
+    questions = items.drop("item_id").dropDuplicates(["item", "window", "item_slots"])
+    hits = cut_lineage(template_windows(docs, doc_id, text, within).join(questions, "window"), "question_windows")
     covered = hits.groupBy("key", "digest", "item").agg(F.countDistinct("window").alias("found")).join(
         sizes, "item").where(F.col("found") >= COVERAGE * F.col("windows"))
     values = (hits.select("key", "digest", "item", F.explode(F.arrays_zip("item_slots", "slots")).alias("s"))

@@ -42,8 +42,10 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of each text's n-grams of words."""
     for _, raw, borders in text_slices(texts):
         words, places = word_hashes(raw, borders)
+        grams = window_hashes(words, size)
         for start, end in zip(places[:-1], places[1:]):
-            yield np.unique(window_hashes(words[start:end], size))
+            own = np.sort(grams[start:end - size + 1] if end - start >= size else window_hashes(words[start:end], size))
+            yield own[np.diff(own, prepend=~own[:1]) != 0]
 
 
 def _digest(own: np.ndarray) -> bytes:

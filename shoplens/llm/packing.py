@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,42 +33,21 @@ END_ID = 0
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END_TEXT = "<|endoftext|>"
-#: A space between white space: text may not be cut there.
-_INNER_SPACE = re.compile(r"\s (?:\s|\Z)|\A \Z")
-_CACHE_WORDS = 400_000
 
 
-class _Tokens(dict):
-    """Token ids (little-endian 32-bit) of the words met so far."""
-
-    def __init__(self, folder: str):
-        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as ranks:
-            table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks)}
-        self._coder = tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=table,
-                                        special_tokens={_END_TEXT: len(table)})
-
-    def encode(self, text: str) -> bytes:
-        return np.asarray(self._coder.encode(text, allowed_special="all"), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _CACHE_WORDS:
-            self.clear()
-        ids = self.encode(word)
-        if len(word) < 64:
-            self[word] = ids
-        return ids
-
-    def ids(self, text: str) -> bytes:
-        """The ids of a text, word by word where that gives the same as the whole."""
-        if _END_TEXT in text or _INNER_SPACE.search(text):
-            return self.encode(text)
-        first, *rest = text.split(" ")
-        return b"".join([self[first] if first else b"", *[self[" " + word] for word in rest]])
+@lru_cache(maxsize=1)
+def _coder(folder: str) -> tiktoken.Encoding:
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as ranks:
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks)}
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=table,
+                             special_tokens={_END_TEXT: len(table)})
 
 
-@lru_cache(maxsize=1)
-def _tokens(folder: str) -> _Tokens:
-    return _Tokens(folder)
+def token_ids(text: str, folder: str) -> bytes:
+    """The text's ids as little-endian 32-bit integers; an end-of-text mark in it is one id."""
+    coder = _coder(folder)
+    ids = coder.encode(text, allowed_special="all") if _END_TEXT in text else coder.encode_ordinary(text)
+    return np.asarray(ids, "<u4").tobytes()
 
 
 def cut_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = SEQUENCE,
@@ -86,13 +64,12 @@ def cut_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", leng
     end = np.asarray([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _tokens(folder)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 source, rows, kept = [], [], []
                 for k, value in enumerate(part.column(1).to_pylist()):
-                    ids = tokens.ids(value or "") + end
+                    ids = token_ids(value or "", folder) + end
                     size = len(ids) // 4
                     first = size % length or length
                     begins = [0, *range(first, size, length)]

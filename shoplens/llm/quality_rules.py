@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import BLANKS, let, words_of
+from shoplens.llm.common import BLANK_RUN, BLANKS, let, words_of
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -64,17 +64,16 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     replaced.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    without = lambda chars: F.length(F.translate(value, chars, ""))
+    without = lambda pattern: F.length(F.regexp_replace(value, pattern, ""))
     lines = F.filter(F.split(value, "\n"), lambda x: F.length(F.translate(x, BLANKS, "")) > 0)
-    capitals = F.length(value) - F.length(F.regexp_replace(value, r"\p{Lu}", ""))
     measured = docs.withColumns({
-        "word_chars": without(BLANKS).cast("long"),
-        "n_symbols": (F.length(value) - without(SYMBOLS)).cast("long"),
+        "word_chars": without(BLANK_RUN).cast("long"),
+        "n_symbols": (F.length(value) - without(f"[{SYMBOLS}]+")).cast("long"),
         "_words": let(words_of(value), lambda w: F.struct(
             F.size(w).cast("long").alias("n"), _repeat_words(w).cast("long").alias("repeats"))),
         "_lines": let(lines, lambda x: F.struct(
             F.size(x).cast("long").alias("n"), F.size(F.array_distinct(x)).cast("long").alias("distinct"))),
-        "_capitals": capitals,
+        "_capitals": F.length(value) - without(r"\p{Lu}+"),
     })
     share = lambda part, whole: F.coalesce(F.try_divide(part.cast("double"), whole), F.lit(0.0))
     return measured.withColumns({
