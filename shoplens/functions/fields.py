@@ -8,7 +8,7 @@ The field rules follow the producers' line format:
 
 * a line is split on a separator (a tab by default) after trailing empty
   fields are dropped, so ``a<TAB>b<TAB><TAB>`` has two fields;
-* an amount is a signed decimal number, exponent allowed, trimmed of spaces
+* an amount is a signed decimal number, exponent allowed, trimmed of white space
   and rounded half-up to cents; ``NaN``, ``Infinity``, thousands separators
   and currency signs are not amounts;
 * a day is a real calendar date ``yyyy-MM-dd`` at the start of the time text,
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 TAB = "\t"
 
-# A signed decimal number with an optional exponent: 12, -3.5, .5, 5., 7.25E+01.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A signed decimal number with an optional exponent: 12, -3.5, .5, 5., 7.25E+01; white space may surround it.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # The shape of a date and of a date-time at the start of a time field.
 DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 DATETIME_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -54,9 +54,7 @@ def field(parts: Column, position: int) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """Amount text to ``decimal(18,2)``, rounded half-up; null when not a number."""
-    trimmed = F.trim(text)
-    exact = trimmed.try_cast("decimal(38,18)")
-    return F.when(trimmed.rlike(DECIMAL_TEXT), F.round(exact, 2).try_cast(MONEY))
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(MONEY))
 
 
 def parse_day(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 Event times are the shop's wall-clock times, so every key here is computed
 from the local fields (hour, minute, second) and never passes through the
-session time zone.
+session time zone. (``date_format`` would: it turns local times into instants.)
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def whole_second(ts: Column) -> Column:
 
 def time_title(ts: Column) -> Column:
     """Unpadded ``H:m`` label of the chart axis: 09:05:30 gives ``9:5``."""
-    return F.date_format(ts, "H:m")
+    return F.concat_ws(":", F.hour(ts), F.minute(ts))
 
 
 def hours_of_day(ts: Column) -> Column:
@@ -41,17 +41,17 @@ def minute_of_day(ts: Column) -> Column:
 
 def day_text(day: Column) -> Column:
     """A date as ``yyyy-MM-dd`` text, the form used inside store keys."""
-    return F.date_format(day, "yyyy-MM-dd")
+    return day.cast("date").cast("string")
 
 
 def compact_day(day: Column) -> Column:
     """A date as ``yyyyMMdd``."""
-    return F.date_format(day, "yyyyMMdd")
+    return F.replace(day_text(day), F.lit("-"), F.lit(""))
 
 
 def minute_key(ts: Column) -> Column:
     """``yyyyMMddHHmm`` row key of a curve point."""
-    return F.date_format(ts, "yyyyMMddHHmm")
+    return F.regexp_replace(F.substring(ts.cast("string"), 1, 16), "[^0-9]", "")
 
 
 def local_date(instant: Column, offset_hours: int = 8) -> Column:

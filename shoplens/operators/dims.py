@@ -1,43 +1,17 @@
-"""Small dimension tables.
+"""Pairing days with the members of a dimension.
 
 A dashboard needs one row per day *and* per member of a dimension, even when
-the member sold nothing. Rather than a Cartesian join, the members are read
-once as a bounded list (checked against ``max_rows``, like Spark's own
-``pivot`` does with its values) and attached to each day row with
-``explode``, which runs inside the day rows' own tasks.
+the member sold nothing. Every such pair is part of the result, so the two small
+tables (one row per day, one per member) are joined directly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-MAX_DIMENSION_ROWS = 10_000
 
-
-def dimension_members(dim: DataFrame, columns: Sequence[str],
-                      max_rows: int = MAX_DIMENSION_ROWS) -> list[tuple]:
-    """The rows of a small dimension, refusing one larger than ``max_rows``."""
-    rows = dim.select(*columns).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"dimension has more than {max_rows} rows; join it instead")
-    return [tuple(r) for r in rows]
-
-
-def members_column(members: Sequence[tuple], names: Sequence[str], types: Sequence[str]) -> Column:
-    """An array literal of member structs, ready for ``explode``."""
-    structs = [F.struct(*[F.lit(v).cast(t).alias(n) for v, n, t in zip(row, names, types)])
-               for row in members]
-    return F.array(*structs)
-
-
-def spread_over_members(keys: DataFrame, dim: DataFrame, columns: Sequence[str],
-                        types: Sequence[str], max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
-    """Every row of ``keys`` once per member of ``dim`` (columns appended)."""
-    members = dimension_members(dim, columns, max_rows)
-    if not members:
-        return keys.select("*", *[F.lit(None).cast(t).alias(c) for c, t in zip(columns, types)]).limit(0)
-    return (keys.select("*", F.explode(members_column(members, columns, types)).alias("_member"))
-            .select(*keys.columns, *[F.col(f"_member.{c}").alias(c) for c in columns]))
+def with_every_member(days: DataFrame, dim: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every row of ``days`` once for each row of ``dim``, whose ``columns`` are added."""
+    return days.crossJoin(dim.select(*columns))

@@ -167,3 +167,23 @@ def pivot_by_code(totals: DataFrame, codes: Sequence[str], key: str = "area_id",
     columns = [F.sum(F.when(F.col(key) == F.lit(code), F.col(value))).cast(MONEY)
                .alias(f"{prefix}{code}") for code in codes]
     return totals.groupBy("day").agg(*columns)
+
+
+def both_readings(totals: DataFrame, province_dim: DataFrame) -> DataFrame:
+    """Area totals from codes read as provinces and as areas, with their difference.
+
+    ``totals`` has one row per day and code, its amount null where no order had
+    a valid one: such a code adds 0 as an area and nothing as a province.
+    """
+    home = province_dim.select(F.col("province_id").alias("code"), F.col("area_id").alias("home"))
+    nothing = F.lit(None).cast(MONEY)
+    as_area = F.struct(F.col("code").alias("area_id"), nothing.alias("province"),
+                       F.coalesce(F.col("amount"), F.lit(0)).cast(MONEY).alias("area"))
+    as_province = F.struct(F.col("home").alias("area_id"), F.col("amount").cast(MONEY).alias("province"),
+                           nothing.alias("area"))
+    belongs = F.col("home").isNotNull() & F.col("amount").isNotNull()
+    read = F.explode(F.when(belongs, F.array(as_area, as_province)).otherwise(F.array(as_area))).alias("r")
+    summed = (totals.join(home, "code", "left").select("day", read).groupBy("day", "r.area_id")
+              .agg(F.sum("r.province").cast(MONEY).alias("province_amount"), F.sum("r.area").cast(MONEY).alias("area_amount")))
+    zero = lambda name: F.coalesce(F.col(name), F.lit(0))
+    return summed.withColumn("difference", (zero("province_amount") - zero("area_amount")).cast(MONEY))

@@ -17,8 +17,8 @@ order_typed AS (
   SELECT msg_id, topic_partition, msg_offset, line,
          CASE WHEN line IS NOT NULL THEN len(f) END AS n_fields,
          f[1] AS order_id,
-         CASE WHEN regexp_full_match(trim(f[2]), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-              THEN TRY_CAST(round(TRY_CAST(trim(f[2]) AS DECIMAL(38,18)), 2) AS DECIMAL(18,2)) END AS amount,
+         CASE WHEN regexp_full_match(f[2], '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+              THEN TRY_CAST(round(TRY_CAST(regexp_replace(f[2], '\s', '', 'g') AS DECIMAL(38,18)), 2) AS DECIMAL(18,2)) END AS amount,
          f[3] AS time_text,
          CASE WHEN regexp_matches(f[3], '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
               THEN TRY_CAST(substr(f[3], 1, 10) AS DATE) END AS day,

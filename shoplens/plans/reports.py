@@ -34,14 +34,19 @@ def area_report(spark: SparkSession, data_dir: str, offset_days: int = 1) -> Dat
 
 def area_rows(totals: DataFrame, area_dim: DataFrame, offset_days: int = 1) -> DataFrame:
     """Dashboard rows of every area of ``area_dim`` for every day of ``totals``."""
-    both = beside_earlier(totals.select("day", "area_id", "amount"), ["area_id"], ["amount"], offset_days)
-    days = totals.select("day").distinct()
-    grid = dims.spread_over_members(days, area_dim, ["area_id", "area_name", "display_order"],
-                                    ["string", "string", "int"])
-    return (grid.join(both, ["day", "area_id"], "left")
+    both = beside_earlier(totals.select("day", "area_id", "amount", F.lit(True).alias("sold")),
+                          ["area_id"], ["amount", "sold"], offset_days)
+    # One row per day with a map of the dimension's areas: orders are read once for days and totals.
+    known = area_dim.select(F.col("area_id").alias("_known")).distinct()
+    amounts = F.struct("area_id", F.struct("amount", "previous_amount"))
+    days = (both.join(known, F.col("area_id") == F.col("_known"), "left").groupBy("day")
+            .agg(F.map_from_entries(F.collect_list(F.when(F.col("_known").isNotNull(), amounts))).alias("areas"),
+                 F.max("sold").alias("sold")).where("sold"))
+    area = F.try_element_at("areas", "area_id")
+    return (dims.with_every_member(days, area_dim, ["area_id", "area_name", "display_order"])
             .select("day", "display_order", "area_id", "area_name",
-                    sales_ops.whole_units(F.col("amount")).alias("amount"),
-                    sales_ops.whole_units(F.col("previous_amount")).alias("previous_amount")))
+                    sales_ops.whole_units(area["amount"]).alias("amount"),
+                    sales_ops.whole_units(area["previous_amount"]).alias("previous_amount")))
 
 
 AREA_REPORT_SQL = with_ctes(ORDER_TYPED_CTE) + """

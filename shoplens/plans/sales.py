@@ -243,3 +243,21 @@ FORMAT_PROVINCE_METRICS_SQL = with_ctes(ORDER_TYPED_CTE) + """
 SELECT day, province_id, CAST(round_even(amount, 0) AS DECIMAL(18,0)) AS amount_whole,
        format('{:,}', order_count) AS order_count_text
 FROM province_totals"""
+
+
+def area_sales_from_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales by area with order codes read as provinces, beside the same codes read as areas."""
+    fields = order_ops.order_fields(tables.order_log(spark, data_dir))
+    kept = F.col("line").isNotNull() & (F.col("n_fields") >= 4) & F.col("day").isNotNull()
+    totals = fields.where(kept).groupBy("day", "code").agg(F.sum("amount").alias("amount"))
+    return sales_ops.both_readings(totals, tables.province_dim(spark, data_dir))
+
+
+AREA_SALES_FROM_PROVINCES_SQL = with_ctes(ORDER_TYPED_CTE) + """
+SELECT COALESCE(p.day, a.day) AS day, COALESCE(p.area_id, a.area_id) AS area_id,
+       p.amount AS province_amount, a.amount AS area_amount,
+       CAST(COALESCE(p.amount, 0) - COALESCE(a.amount, 0) AS DECIMAL(18,2)) AS difference
+FROM (SELECT o.day, d.area_id, CAST(SUM(o.amount) AS DECIMAL(18,2)) AS amount
+      FROM province_orders o JOIN province_dim d ON o.province_id = d.province_id
+      GROUP BY o.day, d.area_id) p
+FULL JOIN area_totals a ON p.day = a.day AND p.area_id = a.area_id"""

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.timefmt import day_text, minute_key
 from shoplens.operators import cellstore
 from shoplens.operators import deltas as delta_ops
 from shoplens.operators import orders as order_ops
@@ -186,7 +187,7 @@ def seed_totals(dimension: DataFrame, first: dt.date, last: dt.date,
     days = F.sequence(F.lit(first), F.lit(last))
     rows = dimension.select(key, F.explode(days).alias("day"))
     return rows.select("day", key,
-                       F.concat(F.date_format("day", "yyyy-MM-dd"), F.lit("_"), F.col(key)).alias("row_key"),
+                       F.concat(day_text(F.col("day")), F.lit("_"), F.col(key)).alias("row_key"),
                        F.lit(0).cast("decimal(18,2)").alias("amount"))
 
 
@@ -215,7 +216,7 @@ def backfill_curve_day(spark: SparkSession, data_dir: str, day: dt.date) -> Data
     candidates = tables.view_log(spark, data_dir).where(F.col("line").contains(f"\t{day.isoformat()} "))
     views = view_ops.parse_views(candidates).where(F.col("day") == F.lit(day))
     fresh = traffic_ops.uv_curve(traffic_ops.qualified_sessions(views)).select(
-        F.date_format("minute", "yyyyMMddHHmm").alias("row_key"), "time_title", "x", "uv", "day")
+        minute_key(F.col("minute")).alias("row_key"), "time_title", "x", "uv", "day")
     touched = spark.range(1).select(F.lit(day).alias("day"))
     keyed_table.replace_partitions(spark, path, fresh, touched, ["day"], staging, CURVE_SCHEMA)
     return keyed_table.read_table(spark, path, CURVE_SCHEMA).select("row_key", "time_title", "x", "uv")

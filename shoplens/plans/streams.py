@@ -1,7 +1,7 @@
-"""Streaming jobs, run over the stored topics replayed as bounded micro-batches.
+"""Streaming jobs, run over the stored topics.
 
-Each job stages its topic once under a fresh folder of the session's
-checkpoint root, drains the stream with an ``availableNow`` trigger, and
+Each job streams its topic in place (or, with ``rows_per_batch``, a copy cut
+into batches of at most so many rows), drains the stream with an ``availableNow`` trigger, and
 returns the table the stream maintains. On a live topic the same library
 functions run with :func:`shoplens.streaming.sources.read_topic` and a
 processing-time trigger.
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.fields import MONEY
 from shoplens.operators import cellstore
+from shoplens.operators import lookups as lookup_ops
 from shoplens.operators import orders as order_ops
 from shoplens.plans.common_sql import ORDER_TYPED_CTE, with_ctes
 from shoplens.session import run_folder
@@ -21,23 +22,30 @@ from shoplens.sources import keyed_table, tables
 from shoplens.streaming import replay, sinks
 from shoplens.streaming import orders as order_streams
 from shoplens.streaming import views as view_streams
-from shoplens.streaming.sources import batch_layout, replay_stream
+from shoplens.streaming.sources import batch_layout, replay_stream, stored_stream
 
+#: Rows of a micro-batch of the replay job.
 ROWS_PER_BATCH = 100_000
 
 
-def _order_stream(spark: SparkSession, data_dir: str, folder: str, rows_per_batch: int) -> DataFrame:
-    return replay.replay(spark, tables.order_log(spark, data_dir), folder, tables.ORDER_LOG_SCHEMA,
-                         rows_per_batch)
+def _topic_stream(spark: SparkSession, data_dir: str, name: str, schema: str, folder: str,
+                  rows_per_batch: int | None) -> DataFrame:
+    """The stored topic as a stream: in place, or as a copy cut into batches of so many rows."""
+    if rows_per_batch is None:
+        return stored_stream(spark, tables.table_path(data_dir, name), schema)
+    return replay.replay(spark, tables.read_table(spark, data_dir, name), folder, schema, rows_per_batch)
 
 
-def _view_stream(spark: SparkSession, data_dir: str, folder: str, rows_per_batch: int) -> DataFrame:
-    return replay.replay(spark, tables.view_log(spark, data_dir), folder, tables.VIEW_LOG_SCHEMA,
-                         rows_per_batch)
+def _order_stream(spark: SparkSession, data_dir: str, folder: str, rows_per_batch: int | None) -> DataFrame:
+    return _topic_stream(spark, data_dir, "order_log", tables.ORDER_LOG_SCHEMA, folder, rows_per_batch)
+
+
+def _view_stream(spark: SparkSession, data_dir: str, folder: str, rows_per_batch: int | None) -> DataFrame:
+    return _topic_stream(spark, data_dir, "view_log", tables.VIEW_LOG_SCHEMA, folder, rows_per_batch)
 
 
 def area_sales_stream(spark: SparkSession, data_dir: str,
-                      rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                      rows_per_batch: int | None = None) -> DataFrame:
     """Daily area sales kept by a stream over the order topic; rejects quarantined."""
     folder = run_folder(spark, "area_sales_stream")
     stream = _order_stream(spark, data_dir, folder, rows_per_batch)
@@ -49,7 +57,7 @@ def area_sales_stream(spark: SparkSession, data_dir: str,
 
 
 def province_sales_stream(spark: SparkSession, data_dir: str,
-                          rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                          rows_per_batch: int | None = None) -> DataFrame:
     """Daily province sales and order rows kept by a stream; rejects quarantined."""
     folder = run_folder(spark, "province_sales_stream")
     stream = _order_stream(spark, data_dir, folder, rows_per_batch)
@@ -60,7 +68,7 @@ def province_sales_stream(spark: SparkSession, data_dir: str,
         "day", "province_id", "amount", "order_count")
 
 
-def pv_stream(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+def pv_stream(spark: SparkSession, data_dir: str, rows_per_batch: int | None = None) -> DataFrame:
     """Daily page views kept by a stream over the view topic."""
     folder = run_folder(spark, "pv_stream")
     stream = _view_stream(spark, data_dir, folder, rows_per_batch)
@@ -69,7 +77,7 @@ def pv_stream(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER
     return keyed_table.read_table(spark, target, view_streams.PAGE_VIEWS_SCHEMA).select("day", "pv")
 
 
-def uv_stream(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+def uv_stream(spark: SparkSession, data_dir: str, rows_per_batch: int | None = None) -> DataFrame:
     """The per-minute non-bounce curve kept by a stream, with its side tables."""
     folder = run_folder(spark, "uv_stream")
     stream = _view_stream(spark, data_dir, folder, rows_per_batch)
@@ -80,7 +88,7 @@ def uv_stream(spark: SparkSession, data_dir: str, rows_per_batch: int = ROWS_PER
 
 
 def stream_global_order_total(spark: SparkSession, data_dir: str,
-                              rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                              rows_per_batch: int | None = None) -> DataFrame:
     """One running total of valid amounts and order rows over the order stream."""
     folder = run_folder(spark, "global_order_total")
     stream = _order_stream(spark, data_dir, folder, rows_per_batch)
@@ -94,7 +102,7 @@ SELECT CAST(SUM(amount) AS DECIMAL(18,2)) AS amount, COUNT(*) AS order_count FRO
 
 
 def resume_area_totals(spark: SparkSession, data_dir: str,
-                       rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                       rows_per_batch: int | None = None) -> DataFrame:
     """Area totals resumed from the stored area_order cells plus the streamed orders."""
     folder = run_folder(spark, "resume_area_totals")
     cells = cellstore.table_cells(cellstore.materialize(tables.cell_puts(spark, data_dir)), "area_order")
@@ -144,7 +152,7 @@ def replay_view_log(spark: SparkSession, data_dir: str,
 
 
 def tap_order_stream(spark: SparkSession, data_dir: str,
-                     rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+                     rows_per_batch: int | None = None) -> DataFrame:
     """The order stream's raw records, delivered unchanged to an inspection table."""
     folder = run_folder(spark, "tap_order_stream")
     stream = _order_stream(spark, data_dir, folder, rows_per_batch).select("msg_id", "line")
@@ -163,7 +171,7 @@ def publish_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
              .where(F.col("line").isNotNull() & (F.col("n_fields") >= 4) & F.col("ts").isNotNull()
                     & F.col("amount").isNotNull())
              .select("order_id", F.col("amount").cast("string").alias("amount_text"),
-                     F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("ts_text"), "code"))
+                     F.substring(F.col("ts").cast("string"), 1, 19).alias("ts_text"), "code"))
     messages = sinks.encode_records(valid, ["order_id", "amount_text", "ts_text", "code"], key="order_id")
     target = f"{run_folder(spark, 'publish_order_lines')}/messages"
     sinks.publish(messages, target)
@@ -179,11 +187,10 @@ WHERE line IS NOT NULL AND n_fields >= 4 AND ts IS NOT NULL AND amount IS NOT NU
 
 def late_data_expiry(spark: SparkSession, data_dir: str, lateness: str = "6 hours",
                      rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
-    """Daily area sales and page views under a watermark, replayed in arrival order.
+    """Daily area sales and page views without late rows, replayed in arrival order.
 
-    Rows arriving more than ``lateness`` after their local day has closed
-    (as judged by the watermark) are dropped, and closed days' state is
-    freed. Columns: day, metric (``area_sales`` or ``page_views``), code (the
+    Rows that arrived more than ``lateness`` after the end of their local day
+    are dropped, and closed days' state is freed. Columns: day, metric (``area_sales`` or ``page_views``), code (the
     area code, null for page views) and value.
     """
     folder = run_folder(spark, "late_data_expiry")
@@ -208,3 +215,15 @@ def late_data_expiry(spark: SparkSession, data_dir: str, lateness: str = "6 hour
         "day", F.lit("page_views").alias("metric"), F.lit(None).cast("string").alias("code"),
         F.col("pv").cast(MONEY).alias("amount"))
     return area.unionByName(pv).withColumnRenamed("amount", "value")
+
+
+def stored_sales_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five requested province keys of each request, from the totals that the order stream stores.
+
+    The same answers as ``lookups.sales_lookup_service``, but the orders are
+    aggregated once, by the stream; a lookup reads only the requested days.
+    """
+    totals = province_sales_stream(spark, data_dir)
+    requests = tables.lookup_requests(spark, data_dir)
+    days = lookup_ops.cell_keys(lookup_ops.explode_keys(requests)).select("day").distinct()
+    return lookup_ops.ranked_lookup(requests, totals.join(keyed_table.pruning(days, ["day"]), "day", "left_semi"))

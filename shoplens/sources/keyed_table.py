@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.sources.files import path_exists
 
@@ -114,6 +115,18 @@ def replace_partitions(spark: SparkSession, path: str, new_content: DataFrame,
      .partitionBy(*partition_by).parquet(path))
 
 
+def pruning(touched: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``touched`` ready to be joined to a keyed table so that only its partitions are read.
+
+    Spark prunes a scan by the other side of a broadcast join if a comparison
+    filters that side; this one holds for every partition value. There is one
+    row for each touched partition, which bounds the broadcast.
+    """
+    for name in partition_by:
+        touched = touched.where(F.length(F.col(name).cast("string")) >= 0)
+    return F.broadcast(touched)
+
+
 def upsert_rows(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
                 partition_by: Sequence[str], staging_root: str, schema: str,
                 stage_path: str | None = None) -> None:
@@ -127,7 +140,8 @@ def upsert_rows(spark: SparkSession, path: str, updates: DataFrame, keys: Sequen
         write_table(updates.select(*columns), path, partition_by)
         return
     touched = updates.select(*partition_by).distinct()
-    current = read_table(spark, path, schema).join(touched, partition_by, "left_semi")
+    current = read_table(spark, path, schema).join(
+        pruning(touched, partition_by), partition_by, "left_semi")
     kept = current.join(updates.select(*keys), keys, "left_anti")
     merged = kept.unionByName(updates.select(*columns))
     replace_partitions(spark, path, merged, touched, partition_by, staging_root, schema,
@@ -140,6 +154,6 @@ def delete_rows(spark: SparkSession, path: str, condition, partition_by: Sequenc
     partition_by = list(partition_by)
     current = read_table(spark, path, schema)
     touched = current.where(condition).select(*partition_by).distinct()
-    remaining = current.join(touched, partition_by, "left_semi").where(~condition)
+    remaining = current.join(pruning(touched, partition_by), partition_by, "left_semi").where(~condition)
     replace_partitions(spark, path, remaining, touched, partition_by, staging_root, schema)
 
