@@ -4,7 +4,10 @@ Words are put in a canonical form in which numbers, names and units of measure
 become typed placeholders. Windows of five such words are matched between
 documents and benchmark by a hash join. A document holds a question when it has
 at least 80 percent of its windows and fills the placeholders consistently: one
-value of the question always becomes the same value in the document.
+value of the question always becomes the same value in the document. Both are
+judged for each occurrence, so that a document may hold several versions of a
+question. The windows of an occurrence are shifted alike against the question,
+but for words put in or left out.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ from shoplens.session import cut_lineage
 
 WINDOW = 5
 COVERAGE = 0.8
+#: Occurrences are sought among windows of equal shift, then in bands of shifts 2 * 2**n
+#: wide, which overlap by half, and last in the whole document.
+BANDS = (1, 3, 5, 7, 9)
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec seconds min minutes h hours days weeks months "
          "years mph kmh kwh w kw mw v a hz khz mhz ghz kb mb gb tb usd eur gbp dollars euros cents percent degrees "
          "meters metres kilometers kilometres miles feet inches grams kilograms pounds liters litres").split()
@@ -71,8 +77,8 @@ def canonical_words(raw: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, n
     return words, np.where(is_number | is_name | is_unit, values, np.uint64(0)), places
 
 
-def _windows(texts: pa.Array, within: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows, window hashes and slot values (five for each window) of the windows in ``within``."""
+def _windows(texts: pa.Array, within: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows, places, hashes and slot values (five for each window) of the windows in ``within``."""
     for first, raw, borders in text_slices(texts):
         words, slots, places = canonical_words(raw, borders)
         if len(words) < WINDOW:
@@ -83,29 +89,59 @@ def _windows(texts: pa.Array, within: np.ndarray | None) -> Iterator[tuple[np.nd
         row = np.searchsorted(places, at, "right") - 1
         inside = at + WINDOW <= places[row + 1]  # not over the border to the next text
         at, row = at[inside], row[inside]
-        yield first + row, windows[at], slots[at[:, None] + np.arange(WINDOW)]
+        yield first + row, at - places[row], windows[at], slots[at[:, None] + np.arange(WINDOW)]
 
 
 def template_windows(table: DataFrame, key: str, text: str, within: np.ndarray | None = None) -> DataFrame:
-    """The distinct (window, slots) of each row: key, digest of the text, window, slots.
+    """The windows of each row: key, digest of the text, place (first word's number), window, slots.
 
     ``within`` marks the hash classes to return; the others are left out.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, hashes, values in _windows(batch.column(2), within):
-                both = np.unique(np.column_stack([rows.astype(np.uint64), hashes, values]), axis=0)
-                at = pa.array(both[:, 0].astype(np.int64))
-                slots = pa.FixedSizeListArray.from_arrays(
-                    pa.array(np.ascontiguousarray(both[:, 2:]).reshape(-1).view(np.int64)), WINDOW)
+            for rows, places, hashes, values in _windows(batch.column(2), within):
+                at = pa.array(rows)
+                slots = pa.FixedSizeListArray.from_arrays(pa.array(values.reshape(-1).view(np.int64)), WINDOW)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(at), batch.column(1).take(at),
-                     pa.array(np.ascontiguousarray(both[:, 1]).view(np.int64)), slots.cast(pa.list_(pa.int64()))],
-                    ["key", "digest", "window", "slots"])
+                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(places),
+                     pa.array(hashes.view(np.int64)), slots.cast(pa.list_(pa.int64()))],
+                    ["key", "digest", "place", "window", "slots"])
 
     kind = table.schema[key].dataType.simpleString()
     return table.select(F.col(key), F.md5(F.coalesce(F.col(text), F.lit(""))), F.col(text)).mapInArrow(
-        cut, f"key {kind}, digest string, window long, slots array<long>")
+        cut, f"key {kind}, digest string, place long, window long, slots array<long>")
+
+
+def _occurrences(hits: DataFrame) -> DataFrame:
+    """The documents in which some occurrence of the question is whole and consistent.
+
+    Keeps the columns key, digest, item, windows and found, and adds verbatim.
+    """
+    whole = len(BANDS) + 1
+    band = lambda level, number: F.struct(F.lit(level).alias("level"), number.cast("long").alias("number"))
+    bands = [band(0, F.col("shift")), band(whole, F.lit(0))]
+    for level, n in enumerate(BANDS, 1):
+        bands += [band(level, F.shiftright("shift", n)), band(level, F.shiftright("shift", n) - 1)]
+    part = lambda is_window, value, slot: F.struct(
+        F.lit(is_window).alias("is_window"), value.alias("value"), slot.alias("slot"))
+    values = F.transform(F.arrays_zip("item_slots", "slots"), lambda s: part(False, s.item_slots, s.slots))
+    parts = F.concat(F.array(part(True, F.col("window"), F.col("window"))), F.filter(values, lambda s: s.value != 0))
+    question = ["key", "digest", "item", "windows", "found"]
+    of_values = lambda value: F.when(~F.col("is_window"), value)
+    return (hits.select(*question, F.explode(parts).alias("part"), F.array(*bands).alias("bands"))
+            .select(*question, "part.*", F.explode("bands").alias("band"))
+            .groupBy(*question, "band", "is_window", "value")
+            .agg((F.min("slot") == F.max("slot")).alias("single"), F.max(F.col("slot") == F.col("value")).alias("same"))
+            .groupBy(*question, "band")
+            .agg(F.count_if("is_window").alias("here"),
+                 F.coalesce(F.avg(of_values((F.col("same") | F.col("single")).cast("int"))), F.lit(1.0)).alias("consistent"),
+                 F.coalesce(F.min(of_values(F.col("same"))), F.lit(True)).alias("same"))
+            .withColumn("held", (F.col("here") >= COVERAGE * F.col("windows")) & (F.col("consistent") >= COVERAGE))
+            .groupBy(*question)
+            .agg(F.max(F.when(F.col("held"), F.struct(-F.col("band.level"), "same"))).alias("closest"),
+                 F.min(F.when(F.col("band.level") == whole, F.col("same"))).alias("same"))
+            .where(F.col("closest").isNotNull())
+            .select(*question, (F.col("closest.same") & F.col("same")).alias("verbatim")))
 
 
 def find_questions(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -114,31 +150,26 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id"
 
     ``digest`` is the MD5 of the text; rows equal in id and text count once.
     ``coverage`` is the share of the question's windows found, ``verbatim``
-    whether all placeholders kept their values. Questions of fewer than five
+    whether all placeholders of an occurrence kept their values. Questions of fewer than five
     words are too short to tell and match nothing, as do null and empty texts.
     """
     items = template_windows(benchmark, item_id, item_text).select(
-        F.col("key").alias("item_id"), F.col("digest").alias("item"), "window", F.col("slots").alias("item_slots"))
+        F.col("key").alias("item_id"), F.col("digest").alias("item"), F.col("place").alias("item_place"), "window",
+        F.col("slots").alias("item_slots"))
     sizes = items.groupBy("item").agg(F.countDistinct("window").alias("windows"))
     classes = items.select((F.col("window").bitwiseAND(F.lit(FILTER_SIZE - 1))).alias("c")).distinct().toArrow()
     within = np.zeros(FILTER_SIZE, bool)
     within[classes.column("c").to_numpy()] = True
-    questions = items.drop("item_id").dropDuplicates(["item", "window", "item_slots"])
-    hits = cut_lineage(template_windows(docs, doc_id, text, within).join(questions, "window"), "question_windows")
+    questions = items.drop("item_id").distinct()
+    hits = cut_lineage(template_windows(docs, doc_id, text, within).join(questions, "window").withColumn(
+        "shift", F.col("place") - F.col("item_place")), "question_windows")
     covered = hits.groupBy("key", "digest", "item").agg(F.countDistinct("window").alias("found")).join(
-        sizes, "item").where(F.col("found") >= COVERAGE * F.col("windows"))
-    values = (hits.select("key", "digest", "item", F.explode(F.arrays_zip("item_slots", "slots")).alias("s"))
-              .where("s.item_slots != 0")
-              .groupBy("key", "digest", "item", F.col("s.item_slots").alias("value"))
-              .agg(F.min("s.slots").alias("low"), F.max("s.slots").alias("high"),
-                   F.max(F.col("s.slots") == F.col("s.item_slots")).alias("same"))
-              .groupBy(F.col("key").alias("in_key"), F.col("digest").alias("in_digest"), F.col("item").alias("in_item"))
-              .agg(F.avg((F.col("same") | (F.col("low") == F.col("high"))).cast("int")).alias("consistent"),
-                   F.min("same").alias("same")))
+        sizes, "item").where(F.col("found") >= COVERAGE * F.col("windows")).select(
+        F.col("key").alias("in_key"), F.col("digest").alias("in_digest"), F.col("item").alias("in_item"),
+        "found", "windows")
     same = F.col("key").eqNullSafe(F.col("in_key")) & F.expr("digest = in_digest and item = in_item")
-    held = covered.join(values, same, "left").where(F.coalesce("consistent", F.lit(1.0)) >= COVERAGE).select(
-        F.col("key").alias("doc_id"), "digest", "item", (F.col("found") / F.col("windows")).alias("coverage"),
-        F.coalesce("same", F.lit(True)).alias("verbatim"))
+    held = _occurrences(hits.join(covered, same)).select(
+        F.col("key").alias("doc_id"), "digest", "item", (F.col("found") / F.col("windows")).alias("coverage"), "verbatim")
     names = items.select("item_id", "item").distinct()
     return held.join(names, "item").select("doc_id", "digest", "item_id", "coverage", "verbatim")
 
