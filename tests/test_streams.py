@@ -228,3 +228,27 @@ def test_area_stream_with_lateness_drops_only_too_late_rows(spark):
            keyed_table.read_table(spark, target, order_streams.AREA_SALES_SCHEMA).collect()}
     assert got == {dt.date(2026, 3, 1): Decimal("10.00"), dt.date(2026, 3, 2): Decimal("20.00"),
                    dt.date(2026, 3, 3): Decimal("30.00")}
+
+
+def test_a_row_dated_in_the_future_closes_no_day(spark):
+    folder = tempfile.mkdtemp(prefix="future-")
+    first = dt.datetime(2026, 3, 1, 4, 0, 0)
+    # Made-up order and view lines, one a day at local noon; the second is dated a year ahead.
+    days = [dt.date(2027, 3, 2) if i == 1 else dt.date(2026, 3, 1 + i) for i in range(8)]
+    got = {}
+    for name, schema, line in (("orders", tables.ORDER_LOG_SCHEMA, "1\t10.00\t{} 12:00:00\t1"),
+                               ("views", tables.VIEW_LOG_SCHEMA, "/a\ts1\t{} 12:00:00")):
+        for i, day in enumerate(days):
+            received = first + dt.timedelta(days=i)
+            row = (i, 0, i, line.format(day), received) if name == "orders" else (i, 0, i, None, line.format(day), received)
+            stage_replay(spark.createDataFrame([row], schema), f"{folder}/{name}/{i}", 10)
+            replay._order_modification_times(spark, f"{folder}/{name}/{i}")
+        stream = replay_stream(spark, f"{folder}/{name}/*", schema)
+        target, checkpoint = f"{folder}/{name}_totals", f"{folder}/{name}_checkpoint"
+        queries = (order_streams.stream_area_sales(stream, target, checkpoint, f"{folder}/rejects", lateness="1 hour")
+                   if name == "orders" else [view_streams.stream_page_views(stream, target, checkpoint, lateness="1 hour")])
+        sinks.drain(*queries)
+        got[name] = {r["day"] for r in spark.read.parquet(target).select("day").collect()}
+        held = [p["stateOperators"][0]["numRowsTotal"] for p in queries[0].recentProgress if p["stateOperators"]]
+        assert held[-1] < len(days)  # closed days were freed
+    assert got == {"orders": set(days), "views": set(days)}
