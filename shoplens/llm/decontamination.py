@@ -7,7 +7,8 @@ at least 80 percent of its windows and fills the placeholders consistently: one
 value of the question always becomes the same value in the document. Both are
 judged for each occurrence, so that a document may hold several versions of a
 question. The windows of an occurrence are shifted alike against the question,
-but for words put in or left out.
+but for words put in or left out. A document that quotes 13 words of a question
+in a row, values included, holds it too, however long the question is.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from shoplens.session import cut_lineage
 
 WINDOW = 5
 COVERAGE = 0.8
+QUOTED_WORDS = 13
 #: Occurrences are sought among windows of equal shift, then in bands of shifts 2 * 2**n
 #: wide, which overlap by half, and last in the whole document.
 BANDS = (1, 3, 5, 7, 9)
@@ -112,10 +114,19 @@ def template_windows(table: DataFrame, key: str, text: str, within: np.ndarray |
         cut, f"key {kind}, digest string, place long, window long, slots array<long>")
 
 
+def _quotes(hits: DataFrame) -> DataFrame:
+    """The key, digest and item of documents that quote ``QUOTED_WORDS`` words of an item in a row."""
+    further = QUOTED_WORDS - WINDOW
+    in_a_row = F.exists(F.transform("places", lambda p, k: F.get("places", k + further) - p), lambda d: d == further)
+    return (hits.where(F.col("slots") == F.col("item_slots")).groupBy("key", "digest", "item", "shift")
+            .agg(F.sort_array(F.collect_set("item_place")).alias("places"))
+            .where(in_a_row).select("key", "digest", "item").distinct())
+
+
 def _occurrences(hits: DataFrame) -> DataFrame:
-    """The documents in which some occurrence of the question is whole and consistent.
+    """The documents that quote the question or hold a whole and consistent occurrence of it.
 
-    Keeps the columns key, digest, item, windows and found, and adds verbatim.
+    Keeps the columns key, digest, item, windows, found and quoted, and adds verbatim.
     """
     whole = len(BANDS) + 1
     band = lambda level, number: F.struct(F.lit(level).alias("level"), number.cast("long").alias("number"))
@@ -126,7 +137,7 @@ def _occurrences(hits: DataFrame) -> DataFrame:
         F.lit(is_window).alias("is_window"), value.alias("value"), slot.alias("slot"))
     values = F.transform(F.arrays_zip("item_slots", "slots"), lambda s: part(False, s.item_slots, s.slots))
     parts = F.concat(F.array(part(True, F.col("window"), F.col("window"))), F.filter(values, lambda s: s.value != 0))
-    question = ["key", "digest", "item", "windows", "found"]
+    question = ["key", "digest", "item", "windows", "found", "quoted"]
     of_values = lambda value: F.when(~F.col("is_window"), value)
     return (hits.select(*question, F.explode(parts).alias("part"), F.array(*bands).alias("bands"))
             .select(*question, "part.*", F.explode("bands").alias("band"))
@@ -140,8 +151,9 @@ def _occurrences(hits: DataFrame) -> DataFrame:
             .groupBy(*question)
             .agg(F.max(F.when(F.col("held"), F.struct(-F.col("band.level"), "same"))).alias("closest"),
                  F.min(F.when(F.col("band.level") == whole, F.col("same"))).alias("same"))
-            .where(F.col("closest").isNotNull())
-            .select(*question, (F.col("closest.same") & F.col("same")).alias("verbatim")))
+            .where(F.col("closest").isNotNull() | F.col("quoted"))
+            .select(*question, F.when(F.col("closest").isNull(), True).otherwise(
+                F.col("closest.same") & F.col("same")).alias("verbatim")))
 
 
 def find_questions(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -150,7 +162,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id"
 
     ``digest`` is the MD5 of the text; rows equal in id and text count once.
     ``coverage`` is the share of the question's windows found, ``verbatim``
-    whether all placeholders of an occurrence kept their values. Questions of fewer than five
+    whether all placeholders of an occurrence, or of a quoted part, kept their values. Questions of fewer than five
     words are too short to tell and match nothing, as do null and empty texts.
     """
     items = template_windows(benchmark, item_id, item_text).select(
@@ -163,10 +175,13 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id"
     questions = items.drop("item_id").distinct()
     hits = cut_lineage(template_windows(docs, doc_id, text, within).join(questions, "window").withColumn(
         "shift", F.col("place") - F.col("item_place")), "question_windows")
-    covered = hits.groupBy("key", "digest", "item").agg(F.countDistinct("window").alias("found")).join(
-        sizes, "item").where(F.col("found") >= COVERAGE * F.col("windows")).select(
+    marks = hits.select("key", "digest", "item", "window", F.lit(False).alias("quoted")).unionByName(
+        _quotes(hits).withColumn("quoted", F.lit(True)), allowMissingColumns=True)
+    covered = marks.groupBy("key", "digest", "item").agg(
+        F.countDistinct("window").alias("found"), F.max("quoted").alias("quoted")).join(sizes, "item").where(
+        (F.col("found") >= COVERAGE * F.col("windows")) | F.col("quoted")).select(
         F.col("key").alias("in_key"), F.col("digest").alias("in_digest"), F.col("item").alias("in_item"),
-        "found", "windows")
+        "found", "windows", "quoted")
     same = F.col("key").eqNullSafe(F.col("in_key")) & F.expr("digest = in_digest and item = in_item")
     held = _occurrences(hits.join(covered, same)).select(
         F.col("key").alias("doc_id"), "digest", "item", (F.col("found") / F.col("windows")).alias("coverage"), "verbatim")
