@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (decontamination, jaccard_join, packing, personal_data, quality_model, quality_rules,
-                          secret_scan, sharding, toxicity, url_rules)
-from shoplens.session import cut_lineage
+from shoplens.llm import (decontamination, hard_negatives, jaccard_join, packing, personal_data, quality_model,
+                          quality_rules, secret_scan, sharding, token_files, toxicity, url_rules, whitening)
+from shoplens.session import cut_lineage, run_folder
 
 TOXIC_FROM = 0.3
 JOIN_WORDS, JOIN_PERCENT = 4, 85
@@ -15,6 +15,9 @@ SHARDS = tuple(f"shard-{k:03d}" for k in range(64))
 URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 
+LABELS = 10
+COMPONENTS = 16
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -99,3 +102,26 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, by its id and text."""
     docs = _table(spark, data_dir, "documents")
     return sharding.assign_shards(docs, [F.col("doc_id"), F.col("text")], SHARDS).drop("text")
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector; a seventh of the labels is shifted to make near rows of other labels."""
+    rows = _table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % LABELS).otherwise(F.col("label"))
+    whole = whitening.usable_vectors(rows.withColumn("label", label), "vec_id",
+                                     whitening.whole_vectors(F.col("embedding"), 256, 0), "label")
+    return hard_negatives.mine_negatives(whole, F.col("vec_id") % 50 == 0)
+
+
+def write_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place and checksum in token files, written and read back."""
+    path = run_folder(spark, "token_files")
+    token_files.write_token_files(_table(spark, data_dir, "documents"), path)
+    return token_files.read_token_files(spark, path)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's coordinates on the 16 main axes, with the fit's figures."""
+    rows = whitening.usable_vectors(_table(spark, data_dir, "embeddings"), "vec_id",
+                                    whitening.whole_vectors(F.col("embedding"), 64, 1_000_000))
+    return whitening.whitened_components(rows, COMPONENTS)
