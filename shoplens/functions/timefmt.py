@@ -63,6 +63,11 @@ def local_date(instant: Column, offset_hours: int = 8) -> Column:
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
+def hour_of(instant: Column) -> Column:
+    """An instant truncated to the whole hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / F.lit(3600)) * 3600)
+
+
 def normalize_dates(df, column: str, fallback_ts=None, lenient: bool = False,
                     name: str = "day"):
     """Adds the day of the time text in ``column``, with a policy for bad values.

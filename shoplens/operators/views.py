@@ -8,6 +8,8 @@ a session is meant to qualify as a non-bounce visit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +36,15 @@ def view_fields(log: DataFrame, sep: str = TAB) -> DataFrame:
             .drop("_parts"))
 
 
-def parse_views(log: DataFrame, sep: str = TAB) -> DataFrame:
-    """View rows for the visit jobs: msg_id, url, session_id, ts, day.
+def parse_views(log: DataFrame, sep: str = TAB, keep: Sequence[str] = ()) -> DataFrame:
+    """View rows for the visit jobs: msg_id, url, session_id, ts, day and the log's columns in ``keep``.
 
     Keeps non-null lines with three or more fields whose third field begins
     with a real local date-time; session ids are exact text and may be empty.
     """
     return (view_fields(log, sep)
             .where((F.col("n_fields") >= VIEW_FIELDS) & F.col("ts").isNotNull())
-            .select("msg_id", "url", "session_id", "ts", F.to_date("ts").alias("day")))
+            .select("msg_id", "url", "session_id", "ts", F.to_date("ts").alias("day"), *keep))
 
 
 def parse_views_exact(log: DataFrame, sep: str = TAB) -> DataFrame:

@@ -9,12 +9,12 @@ the Spark jobs. The blocks are ``WITH``-clause members, joined by commas.
 # decimal number rounded half-up to cents; day and ts are real date prefixes.
 ORDER_TYPED_CTE = r"""
 order_fields AS (
-  SELECT msg_id, topic_partition, msg_offset, line,
+  SELECT msg_id, topic_partition, msg_offset, line, received_at,
          string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f
   FROM order_log
 ),
 order_typed AS (
-  SELECT msg_id, topic_partition, msg_offset, line,
+  SELECT msg_id, topic_partition, msg_offset, line, received_at,
          CASE WHEN line IS NOT NULL THEN len(f) END AS n_fields,
          f[1] AS order_id,
          CASE WHEN regexp_full_match(f[2], '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
@@ -28,13 +28,13 @@ order_typed AS (
   FROM order_fields
 ),
 area_orders AS (
-  SELECT msg_id, order_id, COALESCE(amount, CAST(0 AS DECIMAL(18,2))) AS amount, day, ts,
+  SELECT msg_id, order_id, COALESCE(amount, CAST(0 AS DECIMAL(18,2))) AS amount, day, ts, received_at,
          code AS area_id
   FROM order_typed
   WHERE line IS NOT NULL AND n_fields >= 4 AND day IS NOT NULL
 ),
 province_orders AS (
-  SELECT msg_id, order_id, amount, day, ts, code AS province_id
+  SELECT msg_id, order_id, amount, day, ts, received_at, code AS province_id
   FROM order_typed
   WHERE line IS NOT NULL AND n_fields >= 4 AND day IS NOT NULL AND amount IS NOT NULL
 ),
@@ -52,12 +52,12 @@ province_totals AS (
 # jobs; exactly three fields and a real date for the page-view counter.
 VIEW_TYPED_CTE = r"""
 view_fields AS (
-  SELECT msg_id, topic_partition, msg_offset, line,
+  SELECT msg_id, topic_partition, msg_offset, line, received_at,
          string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f
   FROM view_log
 ),
 view_typed AS (
-  SELECT msg_id, topic_partition, msg_offset, line,
+  SELECT msg_id, topic_partition, msg_offset, line, received_at,
          CASE WHEN line IS NOT NULL THEN len(f) END AS n_fields,
          f[1] AS url, f[2] AS session_id, f[3] AS time_text,
          CASE WHEN regexp_matches(f[3], '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
@@ -67,7 +67,7 @@ view_typed AS (
   FROM view_fields
 ),
 views AS (
-  SELECT msg_id, url, session_id, ts, CAST(ts AS DATE) AS day
+  SELECT msg_id, url, session_id, ts, CAST(ts AS DATE) AS day, received_at
   FROM view_typed
   WHERE line IS NOT NULL AND n_fields >= 3 AND ts IS NOT NULL
 ),

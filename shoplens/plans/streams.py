@@ -16,13 +16,13 @@ from shoplens.functions.fields import MONEY
 from shoplens.operators import cellstore
 from shoplens.operators import lookups as lookup_ops
 from shoplens.operators import orders as order_ops
-from shoplens.plans.common_sql import ORDER_TYPED_CTE, with_ctes
+from shoplens.plans.common_sql import ORDER_TYPED_CTE, VIEW_TYPED_CTE, with_ctes
 from shoplens.session import run_folder
 from shoplens.sources import keyed_table, tables
 from shoplens.streaming import replay, sinks
 from shoplens.streaming import orders as order_streams
 from shoplens.streaming import views as view_streams
-from shoplens.streaming.sources import batch_layout, replay_stream, stored_stream
+from shoplens.streaming.sources import stored_stream
 
 #: Rows of a micro-batch of the replay job.
 ROWS_PER_BATCH = 100_000
@@ -44,6 +44,14 @@ def _view_stream(spark: SparkSession, data_dir: str, folder: str, rows_per_batch
     return _topic_stream(spark, data_dir, "view_log", tables.VIEW_LOG_SCHEMA, folder, rows_per_batch)
 
 
+def _arriving_views(spark: SparkSession, data_dir: str, folder: str, rows_per_batch: int | None) -> DataFrame:
+    """The view topic in the order of arrival: that of its stored files, or of a sorted copy cut into batches."""
+    if rows_per_batch is None:
+        return _view_stream(spark, data_dir, folder, None)
+    return replay.replay_in_order(tables.view_log(spark, data_dir), f"{folder}/source", tables.VIEW_LOG_SCHEMA,
+                                  rows_per_batch)
+
+
 def area_sales_stream(spark: SparkSession, data_dir: str,
                       rows_per_batch: int | None = None) -> DataFrame:
     """Daily area sales kept by a stream over the order topic; rejects quarantined."""
@@ -83,10 +91,61 @@ def uv_stream(spark: SparkSession, data_dir: str, rows_per_batch: int | None = N
     stream = _view_stream(spark, data_dir, folder, rows_per_batch)
     sinks.drain(view_streams.stream_uv(stream, f"{folder}/tables", f"{folder}/checkpoint"))
     curve = view_streams.uv_tables(f"{folder}/tables")["uv_curve"]
-    return keyed_table.read_table(spark, curve, view_streams.CURVE_SCHEMA).select(
+    return keyed_table.read_or_empty(spark, curve, view_streams.CURVE_SCHEMA).select(
         "day", "minute", "time_title", "x", "uv")
 
 
+def uv_curve_changes(spark: SparkSession, data_dir: str, rows_per_batch: int | None = None) -> DataFrame:
+    """For every hour of arrivals, the changes to the per-minute non-bounce counts, kept by a stream."""
+    folder = run_folder(spark, "uv_curve_changes")
+    stream = _arriving_views(spark, data_dir, folder, rows_per_batch)
+    sinks.drain(view_streams.stream_uv(stream, f"{folder}/tables", f"{folder}/checkpoint"))
+    return view_streams.read_changes(spark, f"{folder}/tables")
+
+
+UV_CURVE_CHANGES_SQL = with_ctes(VIEW_TYPED_CTE) + """,
+arrivals AS (SELECT day, session_id, ts, date_trunc('hour', received_at) AS arrival_hour FROM views),
+seconds AS (
+  SELECT h.arrival_hour, day, session_id, list_sort(list(a.ts))[2] AS after,
+         list_sort(list(a.ts) FILTER (a.arrival_hour < h.arrival_hour))[2] AS before
+  FROM (SELECT DISTINCT day, session_id, arrival_hour FROM arrivals) h JOIN arrivals a USING (day, session_id)
+  WHERE a.arrival_hour <= h.arrival_hour GROUP BY h.arrival_hour, day, session_id
+)
+SELECT arrival_hour, day, minute, CAST(sum(change) AS BIGINT) AS change FROM (
+  SELECT arrival_hour, day, date_trunc('minute', after) AS minute, 1 AS change FROM seconds WHERE after IS NOT NULL
+  UNION ALL
+  SELECT arrival_hour, day, date_trunc('minute', before), -1 FROM seconds WHERE before IS NOT NULL)
+GROUP BY arrival_hour, day, minute HAVING sum(change) <> 0"""
+
+
+def uv_state_retention(spark: SparkSession, data_dir: str, retention: str = "48 hours",
+                       rows_per_batch: int | None = None) -> DataFrame:
+    """Each day's non-bounce visits, sessions still held in the state, and views that came too late.
+
+    A day's sessions are dropped from the state once the stream is ``retention``
+    past the day's local end; its rollups stay.
+    """
+    folder = run_folder(spark, "uv_state_retention")
+    stream = _arriving_views(spark, data_dir, folder, rows_per_batch)
+    sinks.drain(view_streams.stream_uv(stream, f"{folder}/tables", f"{folder}/checkpoint", retention=retention))
+    return view_streams.retained_days(spark, f"{folder}/tables")
+
+
+# Days end at 16:00 UTC; 48 hours later their sessions are dropped.
+UV_STATE_RETENTION_SQL = with_ctes(VIEW_TYPED_CTE) + """,
+closing AS (SELECT day, session_id, received_at, day + INTERVAL 64 HOUR AS closed_at FROM views),
+sessions AS (
+  SELECT day, session_id, closed_at, count(*) FILTER (received_at <= closed_at) AS seen,
+         count(*) FILTER (received_at > closed_at) AS late
+  FROM closing GROUP BY day, session_id, closed_at
+)
+SELECT day, count(*) FILTER (seen >= 2) AS uv,
+       CASE WHEN (SELECT max(received_at) FROM view_log) > closed_at THEN 0
+            ELSE count(*) FILTER (seen > 0) END AS held_sessions,
+       CAST(sum(late) AS BIGINT) AS late_views
+FROM sessions GROUP BY day, closed_at"""
+
+
 def stream_global_order_total(spark: SparkSession, data_dir: str,
                               rows_per_batch: int | None = None) -> DataFrame:
     """One running total of valid amounts and order rows over the order stream."""
@@ -197,11 +256,7 @@ def late_data_expiry(spark: SparkSession, data_dir: str, lateness: str = "6 hour
     streams_by_topic = {}
     for name, table, schema in (("orders", tables.order_log(spark, data_dir), tables.ORDER_LOG_SCHEMA),
                                 ("views", tables.view_log(spark, data_dir), tables.VIEW_LOG_SCHEMA)):
-        source = f"{folder}/{name}_source"
-        rows_per_file, files = batch_layout(rows_per_batch)
-        partitions = max(1, -(-table.count() // rows_per_file))
-        replay.stage_in_order(table, source, rows_per_file, ["received_at", "msg_id"], partitions)
-        streams_by_topic[name] = replay_stream(spark, source, schema, files)
+        streams_by_topic[name] = replay.replay_in_order(table, f"{folder}/{name}_source", schema, rows_per_batch)
     area_target, pv_target = f"{folder}/area_sales", f"{folder}/page_views"
     queries = order_streams.stream_area_sales(streams_by_topic["orders"], area_target,
                                               f"{folder}/area_checkpoint", f"{folder}/quarantine",

@@ -21,6 +21,11 @@ from pyspark.sql import functions as F
 from shoplens.sources.files import path_exists
 
 
+def columns_of(schema: str) -> list[str]:
+    """The column names of a schema text."""
+    return [field.split()[0] for field in schema.split(", ")]
+
+
 def for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Groups rows by partition before a partitioned write.
 
@@ -46,6 +51,11 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return reader.parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a keyed table; one that nothing was written to yet is empty."""
+    return read_table(spark, path, schema) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def _stage(df: DataFrame, staging_root: str, partition_by: Sequence[str],
            stage_path: str | None = None) -> DataFrame:
     """Write ``df`` to a staging folder and read it back from there.
@@ -64,6 +74,12 @@ def _stage(df: DataFrame, staging_root: str, partition_by: Sequence[str],
     return spark.read.schema(df.schema).parquet(staged)
 
 
+def overwrite_partitions(staged: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions of ``path`` that ``staged``, a table stored elsewhere, has rows for."""
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
 def partition_values(spark: SparkSession, path: str, partition_by: Sequence[str],
                      schema: str) -> DataFrame:
     """The partition values present in a table."""
@@ -84,7 +100,7 @@ def replace_partitions(spark: SparkSession, path: str, new_content: DataFrame,
     itself, so it is written without a staged copy: a retry recomputes it.
     """
     partition_by = list(partition_by)
-    columns = [c.split()[0] for c in schema.split(", ")]
+    columns = columns_of(schema)
     new_content = new_content.select(*columns)
     if not path_exists(spark, path):
         write_table(new_content, path, partition_by)
@@ -95,8 +111,7 @@ def replace_partitions(spark: SparkSession, path: str, new_content: DataFrame,
         return
     staged = _stage(new_content, staging_root, partition_by, stage_path)
     if not may_empty:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(path))
+        overwrite_partitions(staged, path, partition_by)
         return
     still_present = staged.select(*partition_by).distinct()
     existing = partition_values(spark, path, partition_by, schema)
@@ -104,8 +119,7 @@ def replace_partitions(spark: SparkSession, path: str, new_content: DataFrame,
                .join(existing, partition_by, "left_semi")
                .join(still_present, partition_by, "left_anti").limit(1).count() > 0)
     if not emptied:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(path))
+        overwrite_partitions(staged, path, partition_by)
         return
     current = read_table(spark, path, schema)
     kept = current.join(touched.select(*partition_by).distinct(), partition_by, "left_anti")
@@ -135,7 +149,7 @@ def upsert_rows(spark: SparkSession, path: str, updates: DataFrame, keys: Sequen
     """
     keys = list(keys)
     partition_by = list(partition_by)
-    columns = [c.split()[0] for c in schema.split(", ")]
+    columns = columns_of(schema)
     if not path_exists(spark, path):
         write_table(updates.select(*columns), path, partition_by)
         return

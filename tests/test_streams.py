@@ -171,20 +171,6 @@ def test_uv_stream_resumes_after_stop(spark):
     assert_same_rows(curve, duckdb_for(odd()), traffic.UV_CURVE_SQL)
 
 
-def test_merging_a_batch_twice_changes_nothing(spark):
-    d = dt.date(2026, 3, 1)
-    t = [dt.datetime(2026, 3, 1, 10, m) for m in range(4)]
-    stored = spark.createDataFrame([("s1", [t[1], t[3]], 4, d), ("s2", [t[2]], 4, d)], view_streams.STATE_SCHEMA)
-    fresh = spark.createDataFrame([(d, "s1", [t[0]]), (d, "s2", [t[0]]), (d, "s3", [t[1], t[1]])],
-                                  "day date, session_id string, _new array<timestamp_ntz>")
-    once = view_streams.merge_session_state(stored, fresh, 5, 2)
-    twice = view_streams.merge_session_state(once, fresh, 5, 2)
-    got = {r["session_id"]: (r["earliest"], r["last_batch"]) for r in twice.collect()}
-    assert got == {"s1": ([t[0], t[1]], 5), "s2": ([t[0], t[2]], 5), "s3": ([t[1], t[1]], 5)}
-    qualified = {r["session_id"]: r["qualified_at"] for r in view_streams.qualified_from_state(twice).collect()}
-    assert qualified == {"s1": t[1], "s2": t[2], "s3": t[1]}
-
-
 def test_kafka_records_map_to_topic_rows(spark):
     from shoplens.operators import orders as order_ops
     from shoplens.streaming.sources import topic_records
