@@ -60,7 +60,7 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order: str, value: str,
 def _runs(deltas: DataFrame, keys: Sequence[str], bucket_width: int) -> DataFrame:
     marked = with_neighbours(deltas, keys, "delivery_id", "txid", bucket_width)
     return marked.select(
-        *keys, "delta",
+        *keys, "delivery_id", "txid", "delta",
         (F.col("_prev").isNull() | (F.col("_prev") != F.col("txid"))).alias("_starts_run"),
         (F.col("_next").isNull() | (F.col("_next") != F.col("txid"))).alias("_ends_run"))
 
@@ -86,3 +86,40 @@ def merge_opaque(deltas: DataFrame, keys: Sequence[str] = ("day", "cell"),
 def merge_additive(deltas: DataFrame, keys: Sequence[str] = ("day", "cell")) -> DataFrame:
     """Final value per key when every delivery counts, replays included."""
     return deltas.groupBy(*keys).agg(F.sum("delta").cast(MONEY).alias("value"))
+
+
+def summarize_deliveries(deltas: DataFrame, keys: Sequence[str] = ("day", "cell"),
+                         bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """What a batch of deliveries does to each key's stored row, whatever that row is.
+
+    ``first_txid`` and ``first_delta`` are those of the first delivery, ``txid`` and
+    ``last_delta`` those of the last; ``first_deltas`` and ``last_deltas`` are the
+    sums over the runs of the runs' first and last deltas.
+    """
+    by = "delivery_id"
+    return _runs(deltas, keys, bucket_width).groupBy(*keys).agg(
+        F.min_by("txid", by).alias("first_txid"), F.min_by("delta", by).alias("first_delta"),
+        F.max_by("txid", by).alias("txid"), F.max_by("delta", by).alias("last_delta"),
+        F.sum(F.when(F.col("_starts_run"), F.col("delta"))).alias("first_deltas"),
+        F.sum(F.when(F.col("_ends_run"), F.col("delta"))).alias("last_deltas"))
+
+
+def apply_deliveries(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("day", "cell")) -> DataFrame:
+    """The new stored rows of the keys in a summarized batch.
+
+    A stored row holds the key's last ``txid``, its ``transactional_value`` and
+    ``opaque_value``, and ``opaque_previous``, the opaque value before that txid.
+    If the batch begins with the stored txid, it goes on with that run: the run's
+    first delta was counted before, and its last one replaces what it had added.
+    """
+    old = stored.select(*keys, F.col("txid").alias("_txid"), "transactional_value", "opaque_value", "opaque_previous")
+    joined = batch.join(old, list(keys), "left")
+    value = lambda name: F.coalesce(F.col(name), F.lit(0).cast(MONEY))
+    goes_on = F.col("_txid").isNotNull() & (F.col("_txid") == F.col("first_txid"))
+    counted = F.when(goes_on, F.col("first_delta")).otherwise(F.lit(0).cast(MONEY))
+    opaque = F.when(goes_on, value("opaque_previous")).otherwise(value("opaque_value")) + F.col("last_deltas")
+    return joined.select(
+        *keys, "txid",
+        (value("transactional_value") + F.col("first_deltas") - counted).cast(MONEY).alias("transactional_value"),
+        opaque.cast(MONEY).alias("opaque_value"),
+        (opaque - F.col("last_delta")).cast(MONEY).alias("opaque_previous"))

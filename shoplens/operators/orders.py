@@ -101,6 +101,12 @@ def province_orders(log: DataFrame, sep: str = TAB) -> DataFrame:
             .drop("reject_reason"))
 
 
+def received_orders(log: DataFrame, sep: str = TAB) -> DataFrame:
+    """Accepted rows of strict parsing with their arrival: day, province_id, amount, received_at."""
+    return order_fields(log, sep).where(reject_reason().isNull()).select(
+        "day", F.col("code").alias("province_id"), "amount", "received_at")
+
+
 def order_rejects(log: DataFrame, sep: str = TAB) -> DataFrame:
     """Rows that strict parsing rejects, with the raw record for a quarantine table."""
     rows = order_fields(log, sep).withColumn("reject_reason", reject_reason())

@@ -17,9 +17,12 @@ from shoplens.operators import cellstore
 from shoplens.operators import lookups as lookup_ops
 from shoplens.operators import orders as order_ops
 from shoplens.plans.common_sql import ORDER_TYPED_CTE, VIEW_TYPED_CTE, with_ctes
+from shoplens.plans.lookups import TOKENS_CTE
 from shoplens.session import run_folder
 from shoplens.sources import keyed_table, tables
 from shoplens.streaming import replay, sinks
+from shoplens.streaming import deltas as delta_streams
+from shoplens.streaming import lookups as lookup_streams
 from shoplens.streaming import orders as order_streams
 from shoplens.streaming import views as view_streams
 from shoplens.streaming.sources import stored_stream
@@ -282,3 +285,53 @@ def stored_sales_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = tables.lookup_requests(spark, data_dir)
     days = lookup_ops.cell_keys(lookup_ops.explode_keys(requests)).select("day").distinct()
     return lookup_ops.ranked_lookup(requests, totals.join(keyed_table.pruning(days, ["day"]), "day", "left_semi"))
+
+
+def store_lookup_stream(spark: SparkSession, data_dir: str, rows_per_batch: int | None = None) -> DataFrame:
+    """Streamed lookup requests with the stored metrics they found when they were made, and the answers' age."""
+    folder = run_folder(spark, "store_lookup_stream")
+    stream = _topic_stream(spark, data_dir, "lookup_requests", tables.LOOKUP_REQUESTS_SCHEMA, folder, rows_per_batch)
+    target = f"{folder}/answers"
+    writes = lambda: cellstore.table_cells(tables.cell_puts(spark, data_dir), "state")
+    sinks.drain(lookup_streams.stream_answers(stream, writes, target, f"{folder}/checkpoint"))
+    return keyed_table.read_or_empty(spark, target, lookup_streams.ANSWER_SCHEMA).select(
+        *keyed_table.columns_of(lookup_streams.ANSWER_SCHEMA))
+
+
+STORE_LOOKUP_STREAM_SQL = with_ctes(TOKENS_CTE) + """,
+asked AS (
+  SELECT request_id, token_pos, p[1] AS row_key, p[2] AS family, p[3] AS qualifier, requested_at
+  FROM token_parts JOIN lookup_requests USING (request_id) WHERE len(p) = 3
+)
+SELECT request_id, token_pos, row_key, qualifier, w.value, w.written_at,
+       CAST(floor((epoch_us(requested_at) - epoch_us(w.written_at)) / 1000000) AS BIGINT) AS age_seconds
+FROM (
+  SELECT a.*, arg_max(struct_pack(value := c.value, written_at := c.written_at), (c.written_at, c.put_id)) AS w
+  FROM asked a JOIN cell_puts c USING (row_key, family, qualifier)
+  WHERE c.table_name = 'state' AND c.value IS NOT NULL AND c.written_at <= requested_at
+  GROUP BY ALL)"""
+
+
+def delta_state_stream(spark: SparkSession, data_dir: str, rows_per_batch: int | None = None) -> DataFrame:
+    """Stored metric totals kept current delivery by delivery, under both ways of treating redelivered batches."""
+    folder = run_folder(spark, "delta_state_stream")
+    if rows_per_batch is None:
+        stream = _topic_stream(spark, data_dir, "state_deltas", tables.STATE_DELTAS_SCHEMA, folder, None)
+    else:
+        stream = replay.replay_in_order(tables.state_deltas(spark, data_dir), f"{folder}/source",
+                                        tables.STATE_DELTAS_SCHEMA, rows_per_batch, ["delivery_id"])
+    target = f"{folder}/totals"
+    sinks.drain(delta_streams.stream_deltas(stream, target, f"{folder}/checkpoint"))
+    return keyed_table.read_or_empty(spark, target, delta_streams.STATE_SCHEMA).drop("folder_of_day")
+
+
+DELTA_STATE_STREAM_SQL = """
+WITH marked AS (
+  SELECT *, txid IS DISTINCT FROM lag(txid) OVER w AS starts, txid IS DISTINCT FROM lead(txid) OVER w AS ends
+  FROM state_deltas WINDOW w AS (PARTITION BY day, cell ORDER BY delivery_id)
+)
+SELECT day, cell, arg_max(txid, delivery_id) AS txid,
+       CAST(sum(delta) FILTER (starts) AS DECIMAL(18,2)) AS transactional_value,
+       CAST(sum(delta) FILTER (ends) AS DECIMAL(18,2)) AS opaque_value,
+       CAST(sum(delta) FILTER (ends) - arg_max(delta, delivery_id) AS DECIMAL(18,2)) AS opaque_previous
+FROM marked GROUP BY day, cell"""
