@@ -63,6 +63,19 @@ def local_date(instant: Column, offset_hours: int = 8) -> Column:
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
+def local_instant(ts_ntz: Column, offset_hours: int = 8) -> Column:
+    """The UTC instant of a local wall-clock time in a fixed-offset zone."""
+    sign = "+" if offset_hours >= 0 else "-"
+    zone = f"{sign}{abs(offset_hours):02d}:00"
+    return F.make_timestamp(F.year(ts_ntz), F.month(ts_ntz), F.dayofmonth(ts_ntz),
+                            F.hour(ts_ntz), F.minute(ts_ntz), F.second(ts_ntz), F.lit(zone))
+
+
+def day_close(day: Column, offset_hours: int = 8) -> Column:
+    """The UTC instant at which a local day ends."""
+    return local_instant(F.date_add(day, 1).cast("timestamp_ntz"), offset_hours)
+
+
 def hour_of(instant: Column) -> Column:
     """An instant truncated to the whole hour, whatever the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / F.lit(3600)) * 3600)

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.fields import MONEY
+from shoplens.functions.fields import MONEY, parse_amount
+from shoplens.functions.timefmt import day_text
 
 PV_CELL = "pv_count"
 
@@ -46,3 +47,20 @@ def union_metrics(province_totals: DataFrame, page_views: DataFrame) -> DataFram
     views = page_views.select("day", cell_name(PV_CELL).alias("metric"),
                               F.col("pv").cast(MONEY).alias("value"))
     return sales.unionByName(views)
+
+
+def audit_metrics(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Stored metric cells beside recomputed ones, with what is wrong with each.
+
+    ``stored`` has row_key, qualifier and value (text) of cells, ``recomputed`` day,
+    metric and value. A stored text that is not a number counts as no cell. status:
+    ``match``, ``differs``, ``not_stored`` or ``not_in_topics``. One full outer
+    join of two tables with a row for each cell.
+    """
+    left = (stored.select("row_key", F.col("qualifier").alias("metric"), parse_amount(F.col("value")).alias("stored_value"))
+            .where(F.col("stored_value").isNotNull()))
+    right = recomputed.select(day_text(F.col("day")).alias("row_key"), "metric", F.col("value").alias("recomputed_value"))
+    status = (F.when(F.col("stored_value").isNull(), "not_stored").when(F.col("recomputed_value").isNull(), "not_in_topics")
+              .when(F.col("stored_value") == F.col("recomputed_value"), "match").otherwise("differs"))
+    return left.join(right, ["row_key", "metric"], "full").select(
+        "row_key", "metric", "stored_value", "recomputed_value", status.alias("status"))

@@ -41,6 +41,21 @@ def daily_uv(views: DataFrame, min_views: int = 2) -> DataFrame:
         F.count_if(F.col("views") >= min_views).alias("uv"))
 
 
+def landing_pages(views: DataFrame) -> DataFrame:
+    """Sessions that began on each page and those that left after one view: day, page, sessions, bounces.
+
+    A page is a url without its query text, in lower case and without spaces
+    around it. A session lands each day on the page of its earliest view; of views at
+    one time the page that is smallest as text counts. Each session is reduced to
+    its first view and number of views inside every task before the shuffle.
+    """
+    page = F.lower(F.trim(F.substring_index("url", "?", 1)))
+    sessions = (views.select("day", "session_id", F.struct("ts", page.alias("page")).alias("_view"))
+                .groupBy("day", "session_id").agg(F.min("_view").alias("_first"), F.count(F.lit(1)).alias("_views")))
+    return sessions.groupBy("day", F.col("_first.page").alias("page")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("_views") == 1).alias("bounces"))
+
+
 def qualified_sessions(views: DataFrame, min_views: int = 2) -> DataFrame:
     """One row per (day, session_id) at its ``min_views``-th view: qualified_at."""
     order = Window.partitionBy("day", "session_id").orderBy("ts", "msg_id")

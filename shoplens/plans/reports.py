@@ -8,11 +8,13 @@ aggregates, so the joins here move days x members rows, not orders or views.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.fields import MONEY, parse_day
-from shoplens.operators import dims
+from shoplens.operators import arrivals, dims
 from shoplens.operators.periods import beside_earlier
 from shoplens.operators import orders as order_ops
 from shoplens.operators import sales as sales_ops
@@ -154,3 +156,30 @@ SELECT day, province_id, amount,
        row_number() OVER (PARTITION BY day, province_id ORDER BY amount) AS rank,
        COUNT(*) OVER (PARTITION BY day, province_id) AS n
 FROM province_orders"""
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For both topics, how long after each day's end its messages still arrived."""
+    return reduce(DataFrame.unionByName, [
+        arrivals.lateness_profile(tables.read_table(spark, data_dir, topic)).withColumn("topic", F.lit(topic))
+        for topic in ("order_log", "view_log")]).select(
+            "topic", "day", "hours_late", "late_rows", "lost_rows", "day_rows")
+
+
+# Local days end at 16:00 UTC.
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH lines AS (
+  SELECT 'order_log' AS topic, line, received_at FROM order_log
+  UNION ALL SELECT 'view_log', line, received_at FROM view_log
+),
+days AS (
+  SELECT topic, received_at, CASE WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(substr(t, 1, 10) AS DATE) END AS day
+  FROM (SELECT *, string_split(regexp_replace(line, '\\t+$', ''), chr(9))[3] AS t FROM lines)
+),
+late AS (
+  SELECT topic, day, floor((epoch_us(received_at) - epoch_us(day + INTERVAL 16 HOUR)) / 3600000000) AS hours FROM days WHERE day IS NOT NULL
+)
+SELECT topic, day, CAST(hours AS INTEGER) AS hours_late, count(*) AS late_rows,
+       CAST(sum(count(*)) OVER (PARTITION BY topic, day ORDER BY hours DESC) AS BIGINT) AS lost_rows,
+       (SELECT count(*) FROM late a WHERE a.topic = late.topic AND a.day = late.day) AS day_rows
+FROM late WHERE hours >= 0 GROUP BY topic, day, hours"""

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from shoplens.functions.timefmt import day_text, minute_key
 from shoplens.operators import cellstore
 from shoplens.operators import deltas as delta_ops
+from shoplens.operators import metrics as metric_ops
 from shoplens.operators import orders as order_ops
 from shoplens.operators import sales as sales_ops
 from shoplens.operators import traffic as traffic_ops
 from shoplens.operators import views as view_ops
+from shoplens.plans import lookups
 from shoplens.plans.common_sql import CELL_STORE_CTE, ORDER_TYPED_CTE, VIEW_TYPED_CTE, with_ctes
 from shoplens.session import run_folder
 from shoplens.sources import keyed_table, tables
@@ -38,11 +40,11 @@ def store(spark: SparkSession, data_dir: str) -> DataFrame:
     return cellstore.materialize(tables.cell_puts(spark, data_dir))
 
 
-def _stored(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    """Write the current store to a new folder; returns (table path, staging root)."""
+def _stored(spark: SparkSession, data_dir: str, job: str, table: str) -> tuple[str, str]:
+    """Write the current content of one store table to a new folder; returns (path, staging root)."""
     folder = run_folder(spark, job)
     path = f"{folder}/store"
-    current = store(spark, data_dir).select(*[c.split()[0] for c in STORE_SCHEMA.split(", ")])
+    current = cellstore.materialize(cellstore.table_cells(tables.cell_puts(spark, data_dir), table)).select(*[c.split()[0] for c in STORE_SCHEMA.split(", ")])
     keyed_table.write_table(current, path, ["table_name"])
     return path, f"{folder}/staging"
 
@@ -100,7 +102,7 @@ WHERE table_name = 'uv_table' AND row_key >= '202603140000' AND row_key < '20260
 
 def delete_cell_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the state rows of 2026-03-01..09 from the stored table; return what is left."""
-    path, staging = _stored(spark, data_dir, "delete_cell_prefix")
+    path, staging = _stored(spark, data_dir, "delete_cell_prefix", STATE_TABLE)
     in_table = F.col("table_name") == STATE_TABLE
     keyed_table.delete_rows(spark, path, in_table & F.col("row_key").startswith("2026-03-0"),
                             ["table_name"], staging, STORE_SCHEMA)
@@ -113,6 +115,30 @@ SELECT row_key, qualifier, value FROM store
 WHERE table_name = 'state' AND NOT starts_with(row_key, '2026-03-0')"""
 
 
+def audit_stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily metric of the store's state table beside its value recomputed from the topics."""
+    cells = cellstore.table_cells(store(spark, data_dir), STATE_TABLE).where(F.col("family") == cellstore.FAMILY)
+    return metric_ops.audit_metrics(cells, lookups.union_daily_metrics(spark, data_dir))
+
+
+AUDIT_STORED_METRICS_SQL = with_ctes(ORDER_TYPED_CTE, VIEW_TYPED_CTE, CELL_STORE_CTE) + r""",
+stored AS (
+  SELECT row_key, qualifier AS metric,
+         CASE WHEN regexp_full_match(value, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+              THEN TRY_CAST(round(TRY_CAST(trim(value) AS DECIMAL(38,18)), 2) AS DECIMAL(18,2)) END AS stored_value
+  FROM store WHERE table_name = 'state' AND family = 'cf'
+),
+recomputed AS (
+  SELECT CAST(day AS VARCHAR) AS row_key, 'amt_' || province_id AS metric, amount AS recomputed_value FROM province_totals
+  UNION ALL SELECT CAST(day AS VARCHAR), 'orderNum_' || province_id, CAST(order_count AS DECIMAL(18,2)) FROM province_totals
+  UNION ALL SELECT CAST(day AS VARCHAR), 'pv_count', CAST(count(*) AS DECIMAL(18,2)) FROM exact_views GROUP BY day
+)
+SELECT row_key, metric, stored_value, recomputed_value,
+       CASE WHEN stored_value IS NULL THEN 'not_stored' WHEN recomputed_value IS NULL THEN 'not_in_topics'
+            WHEN stored_value = recomputed_value THEN 'match' ELSE 'differs' END AS status
+FROM (SELECT * FROM stored WHERE stored_value IS NOT NULL) FULL JOIN recomputed USING (row_key, metric)"""
+
+
 def daily_metric_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored day's metric cells of the state table as one map."""
     return cellstore.row_map(cellstore.table_cells(store(spark, data_dir), STATE_TABLE))
@@ -151,7 +177,7 @@ SELECT day, source, row_key, time_title, x, uv FROM uv_points"""
 
 def upsert_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh daily area totals into the stored area_order table."""
-    path, staging = _stored(spark, data_dir, "upsert_area_totals")
+    path, staging = _stored(spark, data_dir, "upsert_area_totals", AREA_TABLE)
     totals = sales_ops.area_daily_sales(order_ops.parse_area_orders(tables.order_log(spark, data_dir)))
     updates = cellstore.total_cells(totals).select(
         "row_key", "family", "qualifier", "value",

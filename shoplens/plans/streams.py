@@ -163,6 +163,12 @@ STREAM_GLOBAL_ORDER_TOTAL_SQL = with_ctes(ORDER_TYPED_CTE) + """
 SELECT CAST(SUM(amount) AS DECIMAL(18,2)) AS amount, COUNT(*) AS order_count FROM province_orders"""
 
 
+def write_opening(balance: DataFrame, target: str) -> None:
+    """Create the table of resumed area totals with its opening balance."""
+    opening = balance.groupBy("day", "area_id").agg(F.sum("amount").cast(MONEY).alias("amount"))
+    keyed_table.write_table(opening.withColumn("folder_of_day", keyed_table.text_partition("day")), target, ["folder_of_day"])
+
+
 def resume_area_totals(spark: SparkSession, data_dir: str,
                        rows_per_batch: int | None = None) -> DataFrame:
     """Area totals resumed from the stored area_order cells plus the streamed orders."""
@@ -172,12 +178,11 @@ def resume_area_totals(spark: SparkSession, data_dir: str,
     cellstore.opening_balance(cells).write.mode("errorifexists").parquet(balance_path)
     balance = spark.read.parquet(balance_path)
     target = f"{folder}/area_sales"
-    opening = balance.groupBy("day", "area_id").agg(F.sum("amount").cast(MONEY).alias("amount"))
-    keyed_table.write_table(opening.select("area_id", "amount", "day"), target, ["day"])
+    write_opening(balance, target)
     stream = _order_stream(spark, data_dir, folder, rows_per_batch)
     sinks.drain(order_streams.stream_resumed_area_totals(stream, balance, target,
                                                          f"{folder}/checkpoint"))
-    return keyed_table.read_table(spark, target, "area_id string, amount decimal(18,2), day string").select(
+    return keyed_table.read_table(spark, target, order_streams.RESUMED_SCHEMA).select(
         "day", "area_id", "amount")
 
 

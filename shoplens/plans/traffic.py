@@ -222,3 +222,15 @@ def approx_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 # Exact distinct count; the estimate must be within 5% of it.
 APPROX_DAILY_SESSIONS_SQL = with_ctes(VIEW_TYPED_CTE) + """
 SELECT day, COUNT(DISTINCT session_id) AS sessions_estimate FROM views GROUP BY day"""
+
+
+def landing_page_bounces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day and page, the sessions that began there and those that saw nothing else."""
+    return traffic_ops.landing_pages(views(spark, data_dir))
+
+
+LANDING_PAGE_BOUNCES_SQL = with_ctes(VIEW_TYPED_CTE) + """
+SELECT day, page, count(*) AS sessions, count(*) FILTER (views = 1) AS bounces
+FROM (SELECT day, session_id, min((ts, lower(trim(split_part(url, '?', 1)))))[2] AS page, count(*) AS views
+      FROM views GROUP BY day, session_id)
+GROUP BY day, page"""

@@ -15,7 +15,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.sources.files import path_exists
@@ -26,6 +26,11 @@ def columns_of(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(", ")]
 
 
+def text_partition(text: str) -> Column:
+    """A text column as partition value: with a letter before it, as an empty one would be read back as null."""
+    return F.concat(F.lit("t"), F.col(text))
+
+
 def for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Groups rows by partition before a partitioned write.
 

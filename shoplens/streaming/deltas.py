@@ -9,7 +9,6 @@ of its days; earlier deliveries are never read again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators import deltas as delta_ops
@@ -18,7 +17,6 @@ from shoplens.streaming.batches import BatchFolders, stage_once
 from shoplens.streaming.sinks import start
 
 VALUES = "transactional_value decimal(18,2), opaque_value decimal(18,2), opaque_previous decimal(18,2)"
-#: ``folder_of_day`` is the day with a letter before it: an empty folder name would be read back as null.
 STATE_SCHEMA = f"day string, cell string, txid bigint, {VALUES}, folder_of_day string"
 
 
@@ -38,7 +36,7 @@ def stream_deltas(deltas: DataFrame, target: str, checkpoint: str, once: bool =
 
         def changed(_: dict[str, DataFrame]) -> DataFrame:
             summary = delta_ops.summarize_deliveries(batch)
-            return delta_ops.apply_deliveries(stored, summary).withColumn("folder_of_day", F.concat(F.lit("d"), "day"))
+            return delta_ops.apply_deliveries(stored, summary).withColumn("folder_of_day", keyed_table.text_partition("day"))
 
         staged = stage_once(spark, folders.folder(spark, batch_id),
                             {"changed": (STATE_SCHEMA, changed), "merged": (STATE_SCHEMA, merged)})

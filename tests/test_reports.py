@@ -16,6 +16,9 @@ CASES = {
     "leaderboard_report": (reports.leaderboard_report, reports.LEADERBOARD_REPORT_SQL,
                            "day date, rank int, province_id string, province_name string, "
                            "amount decimal(18,0), order_count bigint"),
+    "late_arrival_profile": (reports.late_arrival_profile, reports.LATE_ARRIVAL_PROFILE_SQL,
+                             "topic string, day date, hours_late int, late_rows bigint, lost_rows bigint, "
+                             "day_rows bigint"),
 }
 
 

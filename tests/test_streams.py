@@ -48,7 +48,7 @@ def test_uv_stream_in_reverse_arrival_order(spark):
     folder = tempfile.mkdtemp(prefix="uv-reverse-")
     log = tables.view_log(spark, odd())
     source = f"{folder}/source"
-    replay.stage_in_order(log.withColumn("_back", -F.col("msg_id")), source, 8000, ["_back"], 4)
+    replay.stage_in_order(log.withColumn("_back", -F.col("msg_id")), source, 8000, ["_back"])
     stream = replay_stream(spark, source, tables.VIEW_LOG_SCHEMA)
     sinks.drain(view_streams.stream_uv(stream, f"{folder}/tables", f"{folder}/checkpoint"))
     paths = view_streams.uv_tables(f"{folder}/tables")
@@ -90,6 +90,22 @@ def test_resume_area_totals(spark):
     assert_same_rows(result, duckdb_for(odd()), streams.RESUME_AREA_TOTALS_SQL)
 
 
+def test_resumed_totals_keep_a_day_without_text(spark):
+    folder = tempfile.mkdtemp(prefix="no-day-")
+    # Made-up store cells; the first has no day before its underscore.
+    cells = spark.createDataFrame([("_5", "order_amt", "7.00"), ("2026-03-01_1", "order_amt", "2.50")],
+                                  "row_key string, qualifier string, value string")
+    line = "1\t10.00\t2026-03-01 10:00:00\t1"
+    spark.createDataFrame([(1, 0, 1, line, dt.datetime(2026, 3, 1))], tables.ORDER_LOG_SCHEMA).write.parquet(f"{folder}/topic")
+    balance, target = streams.cellstore.opening_balance(cells), f"{folder}/totals"
+    streams.write_opening(balance, target)
+    sinks.drain(order_streams.stream_resumed_area_totals(replay_stream(spark, f"{folder}/topic", tables.ORDER_LOG_SCHEMA),
+                                                         balance, target, f"{folder}/checkpoint"))
+    got = keyed_table.read_table(spark, target, order_streams.RESUMED_SCHEMA).collect()
+    assert {(r["day"], r["area_id"], r["amount"]) for r in got} == {
+        ("", "5", Decimal("7.00")), ("2026-03-01", "1", Decimal("12.50"))}
+
+
 def test_replay_bounds_batches_and_keeps_every_row(spark):
     result = streams.replay_view_log(spark, odd(), rows_per_batch=5000)
     sizes = [r["rows"] for r in replay.with_batch_sizes(result).collect()]
@@ -238,3 +254,14 @@ def test_a_row_dated_in_the_future_closes_no_day(spark):
         held = [p["stateOperators"][0]["numRowsTotal"] for p in queries[0].recentProgress if p["stateOperators"]]
         assert held[-1] < len(days)  # closed days were freed
     assert got == {"orders": set(days), "views": set(days)}
+
+
+def test_upserts_keep_two_staged_copies(spark):
+    folder = tempfile.mkdtemp(prefix="staged-")
+    for n in range(5):  # made-up order lines, one a batch
+        row = (n, 0, n, f"{n}\t10.00\t2026-03-01 10:00:00\t1", dt.datetime(2026, 3, 1))
+        spark.createDataFrame([row], tables.ORDER_LOG_SCHEMA).coalesce(1).write.parquet(f"{folder}/topic/{n}")
+    stream = replay_stream(spark, f"{folder}/topic/*", tables.ORDER_LOG_SCHEMA)
+    sinks.drain(*order_streams.stream_area_sales(stream, f"{folder}/totals", f"{folder}/checkpoint", f"{folder}/rejects"))
+    assert [r["amount"] for r in spark.read.parquet(f"{folder}/totals").collect()] == [Decimal("50.00")]
+    assert len(os.listdir(f"{folder}/checkpoint-staging")) <= 2

@@ -25,6 +25,8 @@ CASES = {
     "session_page_views": (traffic.session_page_views, traffic.SESSION_PAGE_VIEWS_SQL,
                            "day date, session_id string, views bigint"),
     "daily_uv": (traffic.daily_uv, traffic.DAILY_UV_SQL, "day date, sessions bigint, uv bigint"),
+    "landing_page_bounces": (traffic.landing_page_bounces, traffic.LANDING_PAGE_BOUNCES_SQL,
+                             "day date, page string, sessions bigint, bounces bigint"),
     "qualified_sessions": (traffic.qualified_sessions, traffic.QUALIFIED_SESSIONS_SQL,
                            "day date, session_id string, qualified_at timestamp_ntz"),
     "hourly_uv": (traffic.hourly_uv, traffic.HOURLY_UV_SQL, "day date, hour int, uv bigint"),
