@@ -8,7 +8,8 @@ value of the question always becomes the same value in the document. Both are
 judged for each occurrence, so that a document may hold several versions of a
 question. The windows of an occurrence are shifted alike against the question,
 but for words put in or left out. A document that quotes 13 words of a question
-in a row, values included, holds it too, however long the question is.
+in a row, values included, holds it too, however long the question is. Windows of
+nothing but placeholders count only beside one with a word or with equal values.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import mix, runs, span_hashes, text_slices, window_hashes
+from shoplens.llm.common import free_name, mix, runs, span_hashes, text_slices, window_hashes
 from shoplens.session import cut_lineage
 
 WINDOW = 5
@@ -175,11 +176,14 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id"
     questions = items.drop("item_id").distinct()
     hits = cut_lineage(template_windows(docs, doc_id, text, within).join(questions, "window").withColumn(
         "shift", F.col("place") - F.col("item_place")), "question_windows")
-    marks = hits.select("key", "digest", "item", "window", F.lit(False).alias("quoted")).unionByName(
+    # Placeholders alone would match any numbers in a row.
+    telling = F.exists("item_slots", lambda value: value == 0) | (F.col("slots") == F.col("item_slots"))
+    marks = hits.select("key", "digest", "item", "window", F.lit(False).alias("quoted"), telling.alias("telling")).unionByName(
         _quotes(hits).withColumn("quoted", F.lit(True)), allowMissingColumns=True)
     covered = marks.groupBy("key", "digest", "item").agg(
-        F.countDistinct("window").alias("found"), F.max("quoted").alias("quoted")).join(sizes, "item").where(
-        (F.col("found") >= COVERAGE * F.col("windows")) | F.col("quoted")).select(
+        F.countDistinct("window").alias("found"), F.max("quoted").alias("quoted"),
+        F.max("telling").alias("telling")).join(sizes, "item").where(
+        (F.col("found") >= COVERAGE * F.col("windows")) & F.col("telling") | F.col("quoted")).select(
         F.col("key").alias("in_key"), F.col("digest").alias("in_digest"), F.col("item").alias("in_item"),
         "found", "windows", "quoted")
     same = F.col("key").eqNullSafe(F.col("in_key")) & F.expr("digest = in_digest and item = in_item")
@@ -191,5 +195,6 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id"
 
 def drop_questions(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without a benchmark question in them, columns unchanged."""
-    found = find_questions(docs, benchmark, doc_id, text).select(F.col("digest").alias("_digest")).distinct()
-    return docs.join(found, F.md5(F.coalesce(F.col(text), F.lit(""))) == F.col("_digest"), "left_anti")
+    digest = free_name(docs, "digest")
+    found = find_questions(docs, benchmark, doc_id, text).select(F.col("digest").alias(digest)).distinct()
+    return docs.join(found, F.md5(F.coalesce(F.col(text), F.lit(""))) == F.col(digest), "left_anti")

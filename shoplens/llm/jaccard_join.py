@@ -297,10 +297,10 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, doc_id:
     of the text). Rows equal in id and text count as one document. Texts without
     words are in no group.
     """
-    key, copies = free_name(docs, "key"), free_name(docs, "copies")
+    key, copies, chosen_key = (free_name(docs, name) for name in ("key", "copies", "chosen"))
     keyed = docs.withColumn(key, F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.md5(F.coalesce(text, F.lit("")))))
     chosen = (similar_groups(keyed, size, percent, key, text).where(F.col(key).eqNullSafe(F.col("component_id")))
-              .groupBy(F.col(key).alias("chosen")).agg(F.count("*").alias(copies)))
-    kept = keyed.join(chosen, F.col(key).eqNullSafe(F.col("chosen"))).drop("chosen")
+              .groupBy(F.col(key).alias(chosen_key)).agg(F.count("*").alias(copies)))
+    kept = keyed.join(chosen, F.col(key).eqNullSafe(F.col(chosen_key))).drop(chosen_key)
     return (kept.where(F.col(copies) == 1)
             .unionByName(kept.where(F.col(copies) > 1).dropDuplicates([key])).drop(key, copies))

@@ -104,7 +104,9 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, grade: Column, doc_id: str
             found = [x.astype(np.float16).tobytes() for x in features(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["grade", "x"])
 
-    table = (docs.join(chosen, F.col(doc_id) == F.col("_id")).select("_grade", F.col(text))
+    # One text for each id: a repeated id must not fill the driver or outweigh the others.
+    table = (docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text")).join(chosen, F.col("_doc") == F.col("_id"))
+             .groupBy("_id").agg(F.min("_grade").alias("_grade"), F.min("_text").alias("_text")).select("_grade", "_text")
              .mapInArrow(rows, "grade int, x binary").toArrow())
     grades = table.column("grade").to_numpy().astype(np.int64)
     if len(set(grades)) < 2:

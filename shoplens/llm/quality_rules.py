@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import BLANK_RUN, BLANKS, let, words_of
+from shoplens.llm.common import BLANK_RUN, BLANKS, free_name, let, words_of
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -28,8 +28,9 @@ MARGINS = {"symbols_per_word": 0.2, "dup_line_share": 0.3, "capitals_share": 0.3
 #: A fence lies this many interquartile ranges above the upper quartile.
 FENCE = 6.0
 
-#: Documents that a sketch needs before its own fences are used.
-MIN_DOCUMENTS = 200
+#: A source's fence is the weighted geometric mean of its own and its language's, which counts
+#: as so many documents; that of a language likewise. So fences move gradually as a source grows.
+PRIOR_DOCUMENTS = 200
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -66,25 +67,26 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     value = F.coalesce(F.col(text), F.lit(""))
     without = lambda pattern: F.length(F.regexp_replace(value, pattern, ""))
     lines = F.filter(F.split(value, "\n"), lambda x: F.length(F.translate(x, BLANKS, "")) > 0)
+    words, line, capitals = (free_name(docs, name) for name in ("words", "lines", "capitals"))
     measured = docs.withColumns({
         "word_chars": without(BLANK_RUN).cast("long"),
         "n_symbols": (F.length(value) - without(f"[{SYMBOLS}]+")).cast("long"),
-        "_words": let(words_of(value), lambda w: F.struct(
+        words: let(words_of(value), lambda w: F.struct(
             F.size(w).cast("long").alias("n"), _repeat_words(w).cast("long").alias("repeats"))),
-        "_lines": let(lines, lambda x: F.struct(
+        line: let(lines, lambda x: F.struct(
             F.size(x).cast("long").alias("n"), F.size(F.array_distinct(x)).cast("long").alias("distinct"))),
-        "_capitals": F.length(value) - without(r"\p{Lu}+"),
+        capitals: F.length(value) - without(r"\p{Lu}+"),
     })
     share = lambda part, whole: F.coalesce(F.try_divide(part.cast("double"), whole), F.lit(0.0))
     return measured.withColumns({
-        "n_words": F.col("_words.n"),
-        "n_repeat_words": F.coalesce("_words.repeats", F.lit(0).cast("long")),
-        "n_dup_lines": F.col("_lines.n") - F.col("_lines.distinct"),
-        "symbols_per_word": share(F.col("n_symbols"), F.col("_words.n")),
-        "dup_line_share": share(F.col("_lines.n") - F.col("_lines.distinct"), F.col("_lines.n")),
-        "capitals_share": share(F.col("_capitals"), F.col("word_chars")),
-        "mean_word_chars": share(F.col("word_chars"), F.col("_words.n")),
-    }).drop("_words", "_lines", "_capitals")
+        "n_words": F.col(words)["n"],
+        "n_repeat_words": F.coalesce(F.col(words)["repeats"], F.lit(0).cast("long")),
+        "n_dup_lines": F.col(line)["n"] - F.col(line)["distinct"],
+        "symbols_per_word": share(F.col("n_symbols"), F.col(words)["n"]),
+        "dup_line_share": share(F.col(line)["n"] - F.col(line)["distinct"], F.col(line)["n"]),
+        "capitals_share": share(F.col(capitals), F.col("word_chars")),
+        "mean_word_chars": share(F.col("word_chars"), F.col(words)["n"]),
+    }).drop(words, line, capitals)
 
 
 def fences(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
@@ -99,19 +101,20 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source") -> D
         quantile = lambda m, q: F.kll_sketch_get_quantile_double(m, F.lit(q))
         fence = lambda m: quantile(m, 0.75) + F.greatest(
             F.lit(MARGINS[m]), FENCE * (quantile(m, 0.75) - quantile(m, 0.25)))
-        enough = F.kll_sketch_get_n_double(next(iter(MARGINS))) >= MIN_DOCUMENTS
-        if not keys:
-            enough = F.lit(True)
-        return sketches.select(*keys, F.when(enough, F.struct(
-            *[fence(m).alias(m) for m in MARGINS])).alias("fence"))
+        return sketches.select(*keys, F.kll_sketch_get_n_double(next(iter(MARGINS))).alias("n"),
+                               F.struct(*[fence(m).alias(m) for m in MARGINS]).alias("fence"))
+
+    def blended(general: Column) -> Column:
+        share = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
+        return F.struct(*[(F.pow(F.col(f"fence.{m}"), share) * F.pow(general[m], 1 - share)).alias(m) for m in MARGINS])
 
     languages = merged(own, "_lang")
     general = bounds(merged(languages)).select("fence").scalar()
     by_language = bounds(languages, "_lang").select(
-        F.col("_lang").alias("_of"), F.col("fence").alias("_language_fence"))
+        F.col("_lang").alias("_of"), blended(general).alias("_language_fence"))
     return (bounds(own, "_lang", "_source")
             .join(by_language, F.col("_lang").eqNullSafe(F.col("_of")), "left")
-            .select("_lang", "_source", F.coalesce("fence", "_language_fence", general).alias("_fence")))
+            .select("_lang", "_source", blended(F.col("_language_fence")).alias("_fence")))
 
 
 def judge_texts(measured: DataFrame, limits: DataFrame, lang: str = "lang",

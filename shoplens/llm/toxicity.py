@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 #: Labelled rows that a lexicon is learnt from, at most.
 TRAINING_ROWS = 20_000
-#: Lexicon entries kept, at most; the strongest first.
-MAX_ENTRIES = 5_000
 #: Least log-likelihood ratio between an entry and the toxic label.
 LEAST_EVIDENCE = 16.0
 STEMS = range(4, 9)
@@ -94,8 +92,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     chosen = (labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull())
               .select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_toxic"))
               .dropDuplicates(["_id"]).orderBy(F.xxhash64("_id"), "_id").limit(TRAINING_ROWS))
-    sample = (docs.join(chosen, F.col(doc_id) == F.col("_id")).where(F.col(text).isNotNull())
-              .select("_toxic", F.col(text).alias("_text")).dropDuplicates()).persist()
+    sample = (docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text")).where("_text is not null")
+              .join(chosen, F.col("_doc") == F.col("_id")).select("_toxic", "_text").dropDuplicates()).persist()
     try:
         counts = {int(r["_toxic"]): r["count"] for r in sample.groupBy("_toxic").count().collect()}
         toxic, clean = counts.get(1, 0), counts.get(0, 0)
@@ -132,7 +130,7 @@ def _entries(sample: DataFrame, toxic: int, clean: int) -> dict[str, float]:
              .where("toxic > 1").withColumn("evidence", evidence)
              .withColumn("weight", F.log(share("toxic", toxic) / share("clean", clean)))
              .where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("weight") > 2))
-             .orderBy(F.desc("evidence"), F.desc(F.length("entry")), "entry").limit(MAX_ENTRIES))
+             .orderBy(F.desc("evidence"), F.desc(F.length("entry")), "entry"))
     kept: dict[str, float] = {}
     for row in found.collect():
         if not any(row.entry.startswith(k) or k.startswith(row.entry) for k in kept):
@@ -155,7 +153,7 @@ def _exceptions(sample: DataFrame, lexicon: Lexicon) -> set[str]:
 
     counted = (sample.select("_toxic", "_text").mapInArrow(phrases, "toxic int, phrase string")
                .groupBy("phrase").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-               .where("toxic = 0 and n >= 3").orderBy(F.desc("n"), "phrase").limit(MAX_ENTRIES))
+               .where("toxic = 0 and n >= 3"))
     return {row.phrase for row in counted.collect()}
 
 

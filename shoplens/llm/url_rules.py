@@ -51,12 +51,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url",
              .withColumns({"digest": digest, "short": F.substring(digest, 1, SHORT_HASH)}))
     # The distinct lengths of the rules' paths: no more than the longest path has characters.
     lengths = rules.agg(F.collect_set(F.length("path_part"))).scalar()
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(
-        F.slice(labels, i, F.size(labels)), "."))
+    # No suffix with more labels than the longest rule host can meet a rule.
+    most = rules.agg(F.coalesce(F.max(F.size(F.split("host_part", r"\."))), F.lit(1))).scalar()
+    last = lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n)
+    suffixes = F.transform(F.sequence(F.lit(1), F.least("most", F.size(F.split("host", r"\.")))), last)
     expressions = (
         split.select("host", "path").where("host != ''").distinct()
-        .withColumn("lengths", lengths)
+        .withColumns({"lengths": lengths, "most": most})
         .select("host", "path", F.explode(suffixes).alias("host_part"), "lengths")
         .select("host", "path", "host_part",
                 F.explode(F.filter("lengths", lambda n: n <= F.length("path"))).alias("n"))
