@@ -102,8 +102,9 @@ def pack_sizes(sizes: np.ndarray, capacity: int = SEQUENCE) -> np.ndarray:
             break
         emptiest = int(np.flatnonzero(open_)[np.argmin(fill[open_])])
         if _improve(sizes, owner, fill, emptiest, capacity):
-            continue
-        stuck[emptiest] = True
+            stuck[:] = False  # the exchange may have made room that another sequence needs
+        else:
+            stuck[emptiest] = True
     return np.unique(owner, return_inverse=True)[1]
 
 
