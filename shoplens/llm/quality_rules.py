@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.common import BLANK_RUN, BLANKS, free_name, let, words_of
+from shoplens.session import cut_lineage
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -143,5 +144,6 @@ def keep_good_texts(docs: DataFrame, text: str = "text", lang: str = "lang",
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(row),
                          F.col(text).alias("text"), F.col(lang).alias("lang"),
                          F.col(source).alias("source"))
-    measured = measure_texts(packed)
-    return judge_texts(measured, fences(measured)).where("kept").select(f"{row}.*")
+    measured = cut_lineage(measure_texts(packed).drop("text"), "measured_texts")
+    limits = cut_lineage(fences(measured), "fences")  # so that its size is known, and texts need no shuffle if it is small
+    return judge_texts(measured, limits).where("kept").select(f"{row}.*")
