@@ -1,9 +1,10 @@
 """Finding secrets in texts: known forms, and strings that look random.
 
 Known forms (assignments to a password-like name, access keys, long hex runs)
-are found by pattern. Every other long token that mixes letters and digits is
-put to three tests of randomness in its inferred encoding: a chi-squared test
-of even use of the alphabet, a runs test, and a test of serial correlation.
+are found by pattern. Every other long token that mixes letters and digits, and
+every shorter or letters-only one whose letters speak against prose, is put to
+three tests of randomness in its inferred encoding: a chi-squared test of even
+use of the alphabet, a runs test, and a test of serial correlation.
 Structured tokens (identifiers, numbered names, padding) fail them. Which
 failures count is decided for each encoding and length class by controlling the
 false-discovery rate, so that among the tokens dismissed as structured at most
@@ -12,10 +13,12 @@ a small expected share is truly random, however many tokens a corpus holds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import let
+from shoplens.llm.common import free_name, let
 
 ASSIGN = (r"(?i:password|passwd|secret|token|api_?key)"
           r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -23,7 +26,9 @@ MIN_ASSIGNED = 6
 #: Runs of the full length at once: a shorter run holds no match.
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{24,}+"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"
+#: Tokens that need no further evidence to be tested.
+MIXED = r"^(?=.*[0-9]).{24,}"
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -40,30 +45,97 @@ ENCODINGS = {
 #: The alphabet is cut into so many parts for the chi-squared test.
 PARTS = 8
 
+#: Evidence that a token is random, in bits: for each letter how much rarer it is in
+#: prose than among 26 equally likely ones, and for each pair of neighbours whether the kind of
+#: character (lower, upper, digit) changes, as it seldom does in names.
+RARITY = {"e": -2, "t": -1, "a": -1, "o": -1, "i": -1, "n": -1, "s": -1, "h": 0, "r": -1, "d": 0, "l": 0, "c": 0,
+          "u": 0, "m": 1, "w": 1, "f": 1, "g": 1, "y": 1, "p": 1, "b": 1, "v": 2, "k": 2, "j": 5, "x": 5, "q": 5, "z": 5}
+CHANGE, NO_CHANGE = 2, -1
+#: Odds of a thousand to one.
+MIN_EVIDENCE = 10
+
 #: Expected share of random tokens among those dismissed as structured.
 FALSE_DISCOVERIES = 0.01
 
 
+#: Long arrays are built in parts of this length, as each appended element copies the array.
+PART = 128
+
+
+def gather(values: Column, item: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """All items (of SQL type ``item``) that ``step`` gives for the values in turn.
+
+    ``step(at, value)`` returns the next ``at``, which starts at 0, and an array of items.
+    """
+    def one(state: Column, value: Column) -> Column:
+        at, items = step(state.at, value)
+        return F.struct(at.alias("at"), F.concat(state["items"], items).alias("items"))
+
+    def part(state: Column, own: Column) -> Column:
+        begin = F.struct(state.at.alias("at"), F.array().cast(f"array<{item}>").alias("items"))
+        return let(F.aggregate(own, begin, one), lambda s: F.struct(
+            s.at.alias("at"), F.concat(state.parts, F.array(s["items"])).alias("parts")))
+
+    def whole(values: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(PART)),
+                            lambda k: F.slice(values, k, PART))
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{item}>>").alias("parts"))
+        return F.flatten(F.aggregate(parts, begin, part, lambda s: s.parts))
+
+    return let(values, whole)
+
+
 def spans(text: Column, pattern: str, kind: int, value_group: int = 0, min_value: int = 0) -> Column:
-    """Non-overlapping matches as structs (start, kind, end) in code points.
+    """Non-overlapping matches as structs (start, kind, end, value), places in code points.
 
     Matches whose ``value_group`` has fewer than ``min_value`` characters are dropped.
     """
     found = lambda group: F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found(0).alias("hit"),
                           found(value_group).alias("value"))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    item = "struct<start:int,kind:int,end:int,value:string>"
+    none = F.array().cast(f"array<{item}>")
 
-    def step(state: Column, piece: Column) -> Column:
-        begin = state.at + F.length(piece.gap)
+    def step(at: Column, piece: Column) -> tuple[Column, Column]:
+        begin = at + F.length(piece.gap)
         end = begin + F.coalesce(F.length(piece.hit), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(
-            F.length(piece.value) >= min_value, F.concat(state.spans, F.array(span)))
-            .otherwise(state.spans).alias("spans"))
+        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece.value.alias("value"))
+        return end, F.when(F.length(piece.value) >= min_value, F.array(span)).otherwise(none)
 
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda s: s.spans)).otherwise(none)
+    return F.when(text.rlike(pattern), gather(pieces, item, step)).otherwise(none)
+
+
+def _places(found: Column) -> Column:
+    return F.transform(found, lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end")))
+
+
+def _beside(tokens: Column, known: Column) -> Column:
+    """The tokens, which don't overlap one another, that overlap no known span."""
+    item = "struct<start:int,kind:int,end:int,value:string>"
+    none = F.array().cast(f"array<{item}>")
+
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        own, after = pair.own, pair.after
+        token = own.kind == KINDS.index("random")
+        free = (own.start >= at) & ~F.coalesce((after.kind < own.kind) & (after.start < own.end), F.lit(False))
+        return (F.when(token, at).otherwise(F.greatest(at, own.end)),
+                F.when(token & free, F.array(own)).otherwise(none))
+
+    pairs = let(F.sort_array(F.concat(known, tokens)), lambda every: F.transform(
+        every, lambda s, k: F.struct(s.alias("own"), F.get(every, k + 1).alias("after"))))
+    return F.when((F.size(tokens) > 0) & (F.size(known) > 0), gather(pairs, item, step)).otherwise(tokens)
+
+
+def evidence(token: Column) -> Column:
+    """How strongly the letters of a token speak for a random string, in bits."""
+    plain = F.regexp_replace(token, "[^A-Za-z0-9]", "")
+    kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(plain, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
+    changes = F.length(kinds) - 1
+    total = CHANGE * changes + NO_CHANGE * (F.length(plain) - 1 - changes)
+    for bits in sorted(set(RARITY.values()) - {0}):
+        letters = "".join(c for c, b in RARITY.items() if b == bits)
+        total = total + bits * (F.length(plain) - F.length(F.regexp_replace(plain, f"(?i)[{letters}]+", "")))
+    return total
 
 
 def _tail(z: Column) -> Column:
@@ -116,8 +188,9 @@ def scan_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     and the probability ``p`` from ``randomness``.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    base = F.sort_array(F.concat(spans(value, ASSIGN, 0, 1, MIN_ASSIGNED), spans(value, ACCESS, 1),
-                                 spans(value, HEX, 2)))
+    known = F.sort_array(F.concat(spans(value, ASSIGN, 0, 1, MIN_ASSIGNED), spans(value, ACCESS, 1),
+                                  spans(value, HEX, 2)))
+    worth_testing = lambda span: span.value.rlike(MIXED) | (evidence(span.value) >= MIN_EVIDENCE)
 
     def tested(span: Column) -> Column:
         def struct(token: Column) -> Column:
@@ -132,12 +205,13 @@ def scan_texts(docs: DataFrame, text: str = "text") -> DataFrame:
             return F.struct(span.start.alias("start"), span.end.alias("end"), encoding.alias("encoding"),
                             F.floor(F.log2(F.length(token).cast("double")) * 2).cast("int").alias("length_class"),
                             p.alias("p"))
-        return let(F.substring(value, span.start + 1, span.end - span.start), struct)
+        return let(span.value, struct)
 
-    beside = lambda known: lambda x: ~F.exists(known, lambda b: (b.start < x.end) & (x.start < b.end))
-    return (docs.withColumn("base", base)
-            .withColumn("tokens", F.transform(
-                F.filter(spans(value, CANDIDATE, 3), beside(F.col("base"))), tested)))
+    found = free_name(docs, "found")
+    return (docs.withColumn(found, let(known, lambda k: F.struct(
+                _places(k).alias("base"), F.transform(
+                    _beside(F.filter(spans(value, CANDIDATE, 3), worth_testing), k), tested).alias("tokens"))))
+            .withColumns({"base": F.col(found)["base"], "tokens": F.col(found)["tokens"]}).drop(found))
 
 
 def dismissal_levels(scanned: DataFrame) -> DataFrame:
@@ -189,12 +263,20 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "<secret>") ->
     scanned = scan_texts(packed)
     found = secret_spans(scanned, dismissal_levels(scanned))
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), state.at + 1, F.greatest(s.start - state.at, F.lit(0)))
-        parts = F.when(s.start >= state.at, F.concat(state.parts, F.array(gap, F.lit(mask)))).otherwise(state.parts)
-        return F.struct(F.greatest(state.at, s.end).alias("at"), parts.alias("parts"))
+    gap = "struct<first:int,end:int>"
+
+    def step(at: Column, s: Column) -> tuple[Column, Column]:
+        before = F.array(F.struct(at.alias("first"), s.start.alias("end")))
+        return F.greatest(at, s.end), F.when(s.start >= at, before).otherwise(F.array().cast(f"array<{gap}>"))
+
+    def texts(gaps: Column) -> Column:
+        """The texts of some gaps, cut from the one stretch that holds them, not each from the whole text."""
+        first, end = F.get(gaps, F.lit(0)).first, F.element_at(gaps, -1).end
+        return let(F.struct(first.alias("at"), F.substring(F.col("text"), first + 1, end - first).alias("text")),
+                   lambda own: F.transform(gaps, lambda g: F.substring(own.text, g.first - own.at + 1, g.end - g.first)))
 
-    rest = lambda s: F.concat(F.array_join(s.parts, ""), F.substring(F.col("text"), s.at + 1, F.length("text")))
-    masked = F.when(F.size("secrets") == 0, F.col("text")).otherwise(F.aggregate(
-        "secrets", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), step, rest))
+    last = F.struct(F.array_max(F.transform("secrets", lambda s: s.end)).alias("first"), F.length("text").alias("end"))
+    parts = let(F.concat(gather(F.col("secrets"), gap, step), F.array(last)), lambda gaps: F.transform(
+        F.sequence(F.lit(1), F.size(gaps), F.lit(PART)), lambda k: let(F.slice(gaps, k, PART), texts)))
+    masked = F.when(F.size("secrets") == 0, F.col("text")).otherwise(F.array_join(F.flatten(parts), mask))
     return found.select(F.col("row").withField(f"`{text}`", masked).alias("row")).select("row.*")
