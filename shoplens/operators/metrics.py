@@ -5,7 +5,7 @@ page-view jobs store their counters (``amt_<p>``, ``orderNum_<p>``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.fields import MONEY, parse_amount
@@ -64,3 +64,27 @@ def audit_metrics(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
               .when(F.col("stored_value") == F.col("recomputed_value"), "match").otherwise("differs"))
     return left.join(right, ["row_key", "metric"], "full").select(
         "row_key", "metric", "stored_value", "recomputed_value", status.alias("status"))
+
+
+def repeat_impact(orders: DataFrame, exact_views: DataFrame, views: DataFrame) -> DataFrame:
+    """Each day's sales, orders, page_views and uv, with and without repeated lines.
+
+    The inputs are parsed rows, one for each distinct line, with ``copies``: how often
+    the line arrived. Columns: day, metric, reported (every copy counts) and
+    without_repeats (each line counts once).
+    """
+    copies, money = F.col("copies"), lambda c: F.coalesce(c, F.lit(0)).cast(MONEY)
+
+    def rows(totals: DataFrame, **metrics: tuple[Column, Column]) -> DataFrame:
+        return totals.select("day", F.inline(F.array(*[
+            F.struct(F.lit(name).alias("metric"), money(every).alias("reported"), money(once).alias("without_repeats"))
+            for name, (every, once) in metrics.items()])))
+
+    counts = F.sum(copies).alias("every"), F.count(F.lit(1)).alias("once")
+    count = F.col("every"), F.col("once")
+    sales = orders.groupBy("day").agg(*counts, F.sum(F.col("amount") * copies).alias("amount"), F.sum("amount").alias("amount_once"))
+    visits = views.groupBy("day", "session_id").agg(*counts).groupBy("day").agg(
+        F.count_if(F.col("every") >= 2).alias("every"), F.count_if(F.col("once") >= 2).alias("once"))
+    return (rows(sales, sales=(F.col("amount"), F.col("amount_once")), orders=count)
+            .unionByName(rows(exact_views.groupBy("day").agg(*counts), page_views=count))
+            .unionByName(rows(visits, uv=count)))

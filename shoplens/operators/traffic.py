@@ -13,7 +13,7 @@ session and input partition ever cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.timefmt import (compact_day, day_text, hours_of_day, minute_key,
@@ -41,6 +41,33 @@ def daily_uv(views: DataFrame, min_views: int = 2) -> DataFrame:
         F.count_if(F.col("views") >= min_views).alias("uv"))
 
 
+def page_of(url: Column) -> Column:
+    """A url without its query text, in lower case and without spaces around it."""
+    return F.lower(F.trim(F.substring_index(url, "?", 1)))
+
+
+def page_transitions(views: DataFrame) -> DataFrame:
+    """Moves between pages within a day's sessions: day, page, next_page, moves.
+
+    A session's views of a day are ordered by time, then page; neighbours on one
+    page are one stay, and next_page is null where the session's day ends.
+    Views are ordered within each minute, and only the last of each minute looks
+    for the next minute's first page, so a session with very many views is spread
+    over many tasks and no task orders more than a day's minutes.
+    """
+    minute = ["day", "session_id", "_minute"]
+    seen = (views.select("day", "session_id", F.date_trunc("minute", "ts").alias("_minute"), "ts",
+                         page_of(F.col("url")).alias("page")).distinct())
+    in_minute = Window.partitionBy(*minute).orderBy("ts", "page")
+    steps = (seen.withColumn("next_page", F.lead("page").over(in_minute))
+             .withColumn("_first", F.first("page").over(in_minute)))
+    last = steps.where(F.col("next_page").isNull()).withColumn(
+        "next_page", F.lead("_first").over(Window.partitionBy("day", "session_id").orderBy("_minute")))
+    moved = F.col("next_page").isNull() | (F.col("next_page") != F.col("page"))
+    return (steps.where(F.col("next_page").isNotNull()).unionByName(last).where(moved)
+            .groupBy("day", "page", "next_page").agg(F.count(F.lit(1)).alias("moves")))
+
+
 def landing_pages(views: DataFrame) -> DataFrame:
     """Sessions that began on each page and those that left after one view: day, page, sessions, bounces.
 
@@ -49,8 +76,7 @@ def landing_pages(views: DataFrame) -> DataFrame:
     one time the page that is smallest as text counts. Each session is reduced to
     its first view and number of views inside every task before the shuffle.
     """
-    page = F.lower(F.trim(F.substring_index("url", "?", 1)))
-    sessions = (views.select("day", "session_id", F.struct("ts", page.alias("page")).alias("_view"))
+    sessions = (views.select("day", "session_id", F.struct("ts", page_of(F.col("url")).alias("page")).alias("_view"))
                 .groupBy("day", "session_id").agg(F.min("_view").alias("_first"), F.count(F.lit(1)).alias("_views")))
     return sessions.groupBy("day", F.col("_first.page").alias("page")).agg(
         F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("_views") == 1).alias("bounces"))

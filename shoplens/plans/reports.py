@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.fields import MONEY, parse_day
-from shoplens.operators import arrivals, dims
+from shoplens.operators import arrivals, dims, metrics
 from shoplens.operators.periods import beside_earlier
 from shoplens.operators import orders as order_ops
 from shoplens.operators import sales as sales_ops
 from shoplens.operators import traffic as traffic_ops
 from shoplens.operators import views as view_ops
-from shoplens.plans.common_sql import ORDER_TYPED_CTE, with_ctes
+from shoplens.plans.common_sql import ORDER_TYPED_CTE, VIEW_TYPED_CTE, with_ctes
 from shoplens.sources import tables
 
 
@@ -183,3 +183,41 @@ SELECT topic, day, CAST(hours AS INTEGER) AS hours_late, count(*) AS late_rows,
        CAST(sum(count(*)) OVER (PARTITION BY topic, day ORDER BY hours DESC) AS BIGINT) AS lost_rows,
        (SELECT count(*) FROM late a WHERE a.topic = late.topic AND a.day = late.day) AS day_rows
 FROM late WHERE hours >= 0 GROUP BY topic, day, hours"""
+
+
+
+def repeated_message_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, the reported metrics beside those without repeated lines.
+
+    Lines are counted before they are parsed, so each is parsed once however often it came.
+    """
+    counted = lambda topic: (tables.read_table(spark, data_dir, topic).groupBy("line")
+                             .agg(F.count(F.lit(1)).alias("copies")))
+    views = view_ops.view_fields(counted("view_log")).withColumn("exact_day", parse_day(F.col("time_text")))
+    return metrics.repeat_impact(
+        order_ops.order_fields(counted("order_log")).where(order_ops.reject_reason().isNull()),
+        views.where((F.col("n_fields") == view_ops.VIEW_FIELDS) & F.col("exact_day").isNotNull())
+        .withColumnRenamed("exact_day", "day"),
+        views.where((F.col("n_fields") >= view_ops.VIEW_FIELDS) & F.col("ts").isNotNull())
+        .withColumn("day", F.to_date("ts")))
+
+
+REPEATED_MESSAGE_IMPACT_SQL = with_ctes(ORDER_TYPED_CTE, VIEW_TYPED_CTE) + """,
+order_lines AS (
+  SELECT day, amount, row_number() OVER (PARTITION BY line) AS n FROM order_typed
+  WHERE n_fields >= 4 AND day IS NOT NULL AND amount IS NOT NULL
+),
+view_lines AS (SELECT *, row_number() OVER (PARTITION BY line) AS n FROM view_typed WHERE n_fields >= 3),
+sessions AS (
+  SELECT CAST(ts AS DATE) AS day, count(*) AS every, count(*) FILTER (n = 1) AS once
+  FROM view_lines WHERE ts IS NOT NULL GROUP BY 1, session_id
+),
+metrics AS (
+  SELECT day, 'sales' AS metric, sum(amount) AS reported, sum(amount) FILTER (n = 1) AS without_repeats FROM order_lines GROUP BY day
+  UNION ALL SELECT day, 'orders', count(*), count(*) FILTER (n = 1) FROM order_lines GROUP BY day
+  UNION ALL SELECT exact_day, 'page_views', count(*), count(*) FILTER (n = 1) FROM view_lines
+            WHERE n_fields = 3 AND exact_day IS NOT NULL GROUP BY exact_day
+  UNION ALL SELECT day, 'uv', count(*) FILTER (every >= 2), count(*) FILTER (once >= 2) FROM sessions GROUP BY day
+)
+SELECT day, metric, CAST(reported AS DECIMAL(18,2)) AS reported, CAST(without_repeats AS DECIMAL(18,2)) AS without_repeats
+FROM metrics"""

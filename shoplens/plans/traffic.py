@@ -234,3 +234,17 @@ SELECT day, page, count(*) AS sessions, count(*) FILTER (views = 1) AS bounces
 FROM (SELECT day, session_id, min((ts, lower(trim(split_part(url, '?', 1)))))[2] AS page, count(*) AS views
       FROM views GROUP BY day, session_id)
 GROUP BY day, page"""
+
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, how often sessions went from each page to each next one, or left on it."""
+    return traffic_ops.page_transitions(views(spark, data_dir))
+
+
+PAGE_TRANSITIONS_SQL = with_ctes(VIEW_TYPED_CTE) + """
+SELECT day, page, next_page, count(*) AS moves
+FROM (SELECT day, page, lead(page) OVER (PARTITION BY day, session_id ORDER BY ts, page) AS next_page
+      FROM (SELECT *, lower(trim(split_part(url, '?', 1))) AS page FROM views))
+WHERE next_page IS NULL OR next_page <> page
+GROUP BY day, page, next_page"""

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from shoplens.operators import arrivals, metrics, traffic, views
+from shoplens.plans import reports
 from shoplens.sources.tables import VIEW_LOG_SCHEMA
 from shoplens.streaming.expiry import drop_late
 
@@ -49,3 +50,27 @@ def test_lost_rows_are_what_a_shorter_lateness_drops(spark):
     assert profile == {0: (2, 7, 9), 1: (2, 5, 9), 2: (2, 3, 9), 50: (1, 1, 9)}
     assert late.count() - drop_late(late, "2 hours").count() == profile[2][1]
     assert arrivals.lateness_profile(late.where(F.lit(False))).count() == 0
+
+
+def test_moves_within_and_across_minutes(spark):
+    seen = [("/a", "10:00:01"), ("/A?x", "10:00:02"), ("/b", "10:00:02"), ("/b", "10:03:00"), ("/a", "10:03:00"), ("/c", "23:59:59")]
+    lines = [(f"{page}\ts\t2026-03-01 {time}", 0) for page, time in seen] + [("/c\ts\t2026-03-02 00:00:00", 0)]
+    for repeats in (1, 2):
+        moves = traffic.page_transitions(views.parse_views(log(spark, *lines * repeats))).collect()
+        assert sorted((r["day"].day, r["page"], r["next_page"] or "", r["moves"]) for r in moves) == [
+            (1, "/a", "/b", 2), (1, "/b", "/a", 1), (1, "/b", "/c", 1), (1, "/c", "", 1), (2, "/c", "", 1)]
+
+
+def test_repeated_lines_change_only_what_is_reported(spark, tmp_path):
+    orders = ["1\t10.005\t2026-03-01 x\t1", "2\t-1\t2026-03-01\t1\t", "3\tabc\t2026-03-01\t1", None]
+    seen = ["/a\ts\t2026-03-01 10:00:00", "/b\ts\t2026-03-01 10:00:00\tx", "/a\tt\t2026-03-01 10:00:00", "/a\tu\t2026-03-02"]
+    found = []
+    for repeats in (1, 3):
+        folder = f"{tmp_path}/{repeats}"
+        for name, lines in (("order_log", orders), ("view_log", seen)):
+            log(spark, *[(line, 0) for line in lines * repeats]).write.parquet(f"{folder}/{name}.parquet")
+        found.append({(r["day"].day, r["metric"]): (float(r["reported"]), float(r["without_repeats"]))
+                      for r in reports.repeated_message_impact(spark, folder).collect()})
+    once = {(1, "sales"): 9.01, (1, "orders"): 2, (1, "page_views"): 2, (1, "uv"): 1, (2, "page_views"): 1}
+    assert found[0] == {key: (value, value) for key, value in once.items()}
+    assert found[1] == {key: (2 if key[1] == "uv" else round(3 * value, 2), value) for key, value in once.items()}

@@ -19,6 +19,8 @@ CASES = {
     "late_arrival_profile": (reports.late_arrival_profile, reports.LATE_ARRIVAL_PROFILE_SQL,
                              "topic string, day date, hours_late int, late_rows bigint, lost_rows bigint, "
                              "day_rows bigint"),
+    "repeated_message_impact": (reports.repeated_message_impact, reports.REPEATED_MESSAGE_IMPACT_SQL,
+                                "day date, metric string, reported decimal(18,2), without_repeats decimal(18,2)"),
 }
 
 

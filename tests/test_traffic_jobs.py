@@ -27,6 +27,8 @@ CASES = {
     "daily_uv": (traffic.daily_uv, traffic.DAILY_UV_SQL, "day date, sessions bigint, uv bigint"),
     "landing_page_bounces": (traffic.landing_page_bounces, traffic.LANDING_PAGE_BOUNCES_SQL,
                              "day date, page string, sessions bigint, bounces bigint"),
+    "page_transitions": (traffic.page_transitions, traffic.PAGE_TRANSITIONS_SQL,
+                         "day date, page string, next_page string, moves bigint"),
     "qualified_sessions": (traffic.qualified_sessions, traffic.QUALIFIED_SESSIONS_SQL,
                            "day date, session_id string, qualified_at timestamp_ntz"),
     "hourly_uv": (traffic.hourly_uv, traffic.HOURLY_UV_SQL, "day date, hour int, uv bigint"),
