@@ -23,11 +23,12 @@ from shoplens.operators import traffic as traffic_ops
 from shoplens.operators import views as view_ops
 from shoplens.plans import lookups
 from shoplens.plans.common_sql import CELL_STORE_CTE, ORDER_TYPED_CTE, VIEW_TYPED_CTE, with_ctes
-from shoplens.session import run_folder
+from shoplens.session import cut_lineage, run_folder
 from shoplens.sources import keyed_table, tables
 
 STORE_SCHEMA = ("row_key string, family string, qualifier string, value string, "
                 "written_at timestamp, put_id bigint, table_name string")
+RESULT_SCHEMA = "row_key string, qualifier string, value string, table_name string"
 CURVE_SCHEMA = "row_key string, time_title string, x double, uv bigint, day date"
 
 VISITS_TABLE = "uv_table"
@@ -293,3 +294,45 @@ def merge_additive_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGE_ADDITIVE_DELTAS_SQL = """
 SELECT day, cell, CAST(SUM(delta) AS DECIMAL(18,2)) AS value FROM state_deltas GROUP BY day, cell"""
+
+
+
+# --- the whole store from the topics --------------------------------------------
+
+def rebuild_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all tables of the result store anew from the topics and return their cells."""
+    path = f"{run_folder(spark, 'rebuild_result_store')}/store"
+    rebuild_store(spark, data_dir, path)
+    return keyed_table.read_table(spark, path, RESULT_SCHEMA).select("table_name", "row_key", "qualifier", "value")
+
+
+def rebuild_store(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Replace the store at ``path`` by one computed from the topics; no old cell stays.
+
+    A run that broke off is repeated as a whole and gives the same tables.
+    """
+    orders, views = tables.order_log(spark, data_dir), tables.view_log(spark, data_dir)
+    points = cut_lineage(traffic_ops.curve_points(traffic_ops.qualified_sessions(view_ops.parse_views(views))), "curve_points")
+    cells = cellstore.result_cells(
+        sales_ops.area_daily_sales(order_ops.parse_area_orders(orders)),
+        sales_ops.province_daily_totals(order_ops.province_orders(orders)),
+        traffic_ops.daily_page_views(view_ops.parse_views_exact(views)), points)
+    keyed_table.write_table(cells, path, ["table_name"])
+
+
+REBUILD_RESULT_STORE_SQL = with_ctes(ORDER_TYPED_CTE, VIEW_TYPED_CTE) + """,
+points AS (
+  SELECT strftime(minute, '%Y%m%d%H%M') AS row_key, time_title, x, uv FROM curve
+  UNION ALL
+  SELECT strftime(day, '%Y-%m-%d') || '_lastest', arg_max(time_title, minute), arg_max(x, minute), max(uv) FROM curve GROUP BY day
+)
+SELECT 'area_order' AS table_name, strftime(day, '%Y-%m-%d') || '_' || area_id AS row_key, 'order_amt' AS qualifier,
+       CAST(amount AS VARCHAR) AS value FROM area_totals
+UNION ALL SELECT 'state', strftime(day, '%Y-%m-%d'), 'amt_' || province_id, CAST(amount AS VARCHAR) FROM province_totals
+UNION ALL SELECT 'state', strftime(day, '%Y-%m-%d'), 'orderNum_' || province_id, CAST(order_count AS VARCHAR) FROM province_totals
+UNION ALL SELECT 'state', strftime(day, '%Y-%m-%d'), 'pv_count', CAST(count(*) AS VARCHAR) FROM exact_views GROUP BY day
+UNION ALL SELECT 'uv_table', row_key, 'uv', CAST(uv AS VARCHAR) FROM points
+UNION ALL SELECT 'uv_table', row_key, 'time_title', time_title FROM points
+UNION ALL SELECT 'uv_table', row_key, 'xValue', CAST(CAST(x AS DECIMAL(10,6)) AS VARCHAR) FROM points
+UNION ALL SELECT 'uv_table', strftime(day, '%Y-%m-%d') || '_hour_' || hour(qualified_at), 'uv', CAST(count(*) AS VARCHAR)
+          FROM qualified GROUP BY day, hour(qualified_at)"""

@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from shoplens.operators import arrivals, metrics, traffic, views
-from shoplens.plans import reports
+from shoplens.plans import reports, store
+from shoplens.sources import keyed_table
 from shoplens.sources.tables import VIEW_LOG_SCHEMA
 from shoplens.streaming.expiry import drop_late
 
@@ -74,3 +75,22 @@ def test_repeated_lines_change_only_what_is_reported(spark, tmp_path):
     once = {(1, "sales"): 9.01, (1, "orders"): 2, (1, "page_views"): 2, (1, "uv"): 1, (2, "page_views"): 1}
     assert found[0] == {key: (value, value) for key, value in once.items()}
     assert found[1] == {key: (2 if key[1] == "uv" else round(3 * value, 2), value) for key, value in once.items()}
+
+
+def test_a_rebuilt_store_keeps_nothing_old(spark, tmp_path):
+    orders = ["1\t10.5\t2026-03-01 x\t1", "2\tabc\t2026-03-01\t1"]
+    seen = ["/a\ts\t2026-03-01 09:05:30", "/a\ts\t2026-03-01 09:05:30"]
+    for name, lines in (("order_log", orders), ("view_log", seen)):
+        log(spark, *[(line, 0) for line in lines]).write.parquet(f"{tmp_path}/{name}.parquet")
+    path = f"{tmp_path}/store"
+    old = spark.createDataFrame([("k", "q", "v", "state"), ("k", "q", "v", "another")], store.RESULT_SCHEMA)
+    keyed_table.write_table(old, path, ["table_name"])
+    point = {("uv", "1"), ("time_title", "9:5"), ("xValue", "9.091667")}
+    expected = {("area_order", "2026-03-01_1", "order_amt", "10.50"), ("state", "2026-03-01", "amt_1", "10.50"),
+                ("state", "2026-03-01", "orderNum_1", "1"), ("state", "2026-03-01", "pv_count", "2"),
+                ("uv_table", "2026-03-01_hour_9", "uv", "1"),
+                *(("uv_table", key, *cell) for key in ("202603010905", "2026-03-01_lastest") for cell in point)}
+    for _ in range(2):
+        store.rebuild_store(spark, str(tmp_path), path)
+        cells = keyed_table.read_table(spark, path, store.RESULT_SCHEMA).select("table_name", "row_key", "qualifier", "value")
+        assert sorted(map(tuple, cells.collect())) == sorted(expected)
