@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+import glob
 import os
 import tempfile
 
@@ -265,3 +266,19 @@ def test_upserts_keep_two_staged_copies(spark):
     sinks.drain(*order_streams.stream_area_sales(stream, f"{folder}/totals", f"{folder}/checkpoint", f"{folder}/rejects"))
     assert [r["amount"] for r in spark.read.parquet(f"{folder}/totals").collect()] == [Decimal("50.00")]
     assert len(os.listdir(f"{folder}/checkpoint-staging")) <= 2
+
+
+def test_expiry_takes_many_rows_in_one_batch(spark):
+    folder = tempfile.mkdtemp(prefix="many-views-")
+    # Made-up view lines of one day, and one order line.
+    received = "timestamp_micros(unix_micros(timestamp'2026-03-01 02:00:00Z') + id) AS received_at"
+    place = ["id AS msg_id", "0 AS topic_partition", "id AS msg_offset"]
+    (spark.range(250_000).selectExpr(*place, "string(null) AS msg_key", "concat('/a\ts', id, '\t2026-03-01 10:00:00') AS line", received)
+     .write.parquet(f"{folder}/view_log.parquet"))
+    (spark.range(1).selectExpr(*place, "'1\t10.00\t2026-03-01 10:00:00\t1' AS line", received)
+     .write.parquet(f"{folder}/order_log.parquet"))
+    batches = f"{spark.conf.get('spark.checkpoint.dir')}/shoplens/late_data_expiry-*/pv_checkpoint/commits/[0-9]*"
+    before = set(glob.glob(batches))
+    got = {r["metric"]: r["value"] for r in streams.late_data_expiry(spark, folder).collect()}
+    assert got == {"area_sales": 10, "page_views": 250_000}
+    assert len(set(glob.glob(batches)) - before) <= 2  # the rows, and the end of their day
