@@ -11,6 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.functions import fields, timefmt
 from shoplens.plans import streams, traffic
 from shoplens.sources import keyed_table
 from shoplens.sources.tables import VIEW_LOG_SCHEMA
@@ -136,3 +137,10 @@ def test_streams_equal_their_statements(spark, rows_per_batch):
     assert_same_rows(changes, con, streams.UV_CURVE_CHANGES_SQL)
     total = changes.groupBy("day").agg(F.sum("change").alias("uv"))
     assert {tuple(r) for r in total.collect()} == {(r["day"], r["uv"]) for r in traffic.daily_uv(spark, odd).collect() if r["uv"]}
+
+
+def test_days_and_times_are_read_once(spark):
+    """Spark splits the raw line again for each time that a filter reads its day."""
+    the = F.col("the_value")
+    for column in (timefmt.day_close(the), fields.parse_day(the), fields.parse_local_time(the)):
+        assert str(column).count("the_value") == 1
