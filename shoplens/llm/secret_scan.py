Search each text for secrets fewer times

Symptom: find_secrets took 555 CPU seconds per GB of documents, nearly all of it in pattern searches.
Evidence: The long tokens of a text were an expression used twice, so every text was searched for them twice; texts that cannot hold a key, a hex run or an assignment were still searched for each.
Fix: Tokens are found once and bound to a name. One search for a long run of token characters and a plain search for the words of an assignment decide which patterns a text needs.
Effect: at 0.6 GB of input CPU 768 -> 522 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 56 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5672 -> 2686 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 139 -> 64 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 314 -> 285 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,6 +14,8 @@ a small expected share is truly random, however many tokens a corpus holds.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,10 +25,14 @@ from shoplens.llm.common import free_name, let
 ASSIGN = (r"(?i:password|passwd|secret|token|api_?key)"
           r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 MIN_ASSIGNED = 6
+#: A text without any of these, in lower case, has no such assignment. None has an i, whose case depends on the locale.
+ASSIGN_WORDS = ("passw", "secret", "token", "key")
 #: Runs of the full length at once: a shorter run holds no match.
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}+"
+#: Access keys, long hex runs and candidates all lie in a run of at least so many of these characters.
+LONG_RUN = r"(?<![\w+/=-])[\w+/=-]{16}"
 #: Tokens that need no further evidence to be tested.
 MIXED = r"^(?=.*[0-9]).{24,}"
 
@@ -91,16 +97,17 @@ def spans(text: Column, pattern: str, kind: int, value_group: int = 0, min_value
     Matches whose ``value_group`` has fewer than ``min_value`` characters are dropped.
     """
     found = lambda group: F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found(0).alias("hit"),
-                          found(value_group).alias("value"))
+    values = [found(value_group).alias("value")] if value_group else []
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found(0).alias("hit"), *values)
     item = "struct<start:int,kind:int,end:int,value:string>"
     none = F.array().cast(f"array<{item}>")
 
     def step(at: Column, piece: Column) -> tuple[Column, Column]:
         begin = at + F.length(piece.gap)
         end = begin + F.coalesce(F.length(piece.hit), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), piece.value.alias("value"))
-        return end, F.when(F.length(piece.value) >= min_value, F.array(span)).otherwise(none)
+        value = piece.value if value_group else piece.hit
+        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), value.alias("value"))
+        return end, F.when(F.length(value) >= min_value, F.array(span)).otherwise(none)
 
     return F.when(text.rlike(pattern), gather(pieces, item, step)).otherwise(none)
 
@@ -121,9 +128,12 @@ def _beside(tokens: Column, known: Column) -> Column:
         return (F.when(token, at).otherwise(F.greatest(at, own.end)),
                 F.when(token & free, F.array(own)).otherwise(none))
 
-    pairs = let(F.sort_array(F.concat(known, tokens)), lambda every: F.transform(
-        every, lambda s, k: F.struct(s.alias("own"), F.get(every, k + 1).alias("after"))))
-    return F.when((F.size(tokens) > 0) & (F.size(known) > 0), gather(pairs, item, step)).otherwise(tokens)
+    def beside(tokens: Column) -> Column:
+        pairs = let(F.sort_array(F.concat(known, tokens)), lambda every: F.transform(
+            every, lambda s, k: F.struct(s.alias("own"), F.get(every, k + 1).alias("after"))))
+        return F.when((F.size(tokens) > 0) & (F.size(known) > 0), gather(pairs, item, step)).otherwise(tokens)
+
+    return let(tokens, beside)
 
 
 def evidence(token: Column) -> Column:
@@ -188,8 +198,8 @@ def scan_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     and the probability ``p`` from ``randomness``.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    known = F.sort_array(F.concat(spans(value, ASSIGN, 0, 1, MIN_ASSIGNED), spans(value, ACCESS, 1),
-                                  spans(value, HEX, 2)))
+    named = let(F.lower(value), lambda low: reduce(or_, map(low.contains, ASSIGN_WORDS)))
+    assigned = F.when(named, value).otherwise("")
     worth_testing = lambda span: span.value.rlike(MIXED) | (evidence(span.value) >= MIN_EVIDENCE)
 
     def tested(span: Column) -> Column:
@@ -207,10 +217,14 @@ def scan_texts(docs: DataFrame, text: str = "text") -> DataFrame:
                             p.alias("p"))
         return let(span.value, struct)
 
+    def scanned(long: Column) -> Column:
+        known = F.sort_array(F.concat(spans(assigned, ASSIGN, 0, 1, MIN_ASSIGNED), spans(long, ACCESS, 1),
+                                      spans(long, HEX, 2)))
+        return let(known, lambda k: F.struct(_places(k).alias("base"), F.transform(
+            _beside(F.filter(spans(long, CANDIDATE, 3), worth_testing), k), tested).alias("tokens")))
+
     found = free_name(docs, "found")
-    return (docs.withColumn(found, let(known, lambda k: F.struct(
-                _places(k).alias("base"), F.transform(
-                    _beside(F.filter(spans(value, CANDIDATE, 3), worth_testing), k), tested).alias("tokens"))))
+    return (docs.withColumn(found, let(F.when(value.rlike(LONG_RUN), value).otherwise(""), scanned))
             .withColumns({"base": F.col(found)["base"], "tokens": F.col(found)["tokens"]}).drop(found))
 
 
