Shuffle page views once to find moves within minutes

Symptom: page_transitions wrote 181 MB to shuffles and read 254 MB for 84 MB of page views.
Evidence: Every view was shuffled by all its columns to drop copies, and then again by session and minute to be put in order.
Fix: Copies of a view are neighbours once a minute is in order, so they are dropped there and the shuffle for them is gone. Copies are no longer merged before the shuffle, so each one travels once.
Effect: at 1 GB of input CPU 705 -> 590 s, shuffle 2.27 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 3027 -> 2105 s, shuffle 13.34 -> 7.44 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 3.25 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 699 -> 552 s, shuffle 2.27 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -53,14 +53,17 @@ def page_transitions(views: DataFrame) -> DataFrame:
     page are one stay, and next_page is null where the session's day ends.
     Views are ordered within each minute, and only the last of each minute looks
     for the next minute's first page, so a session with very many views is spread
-    over many tasks and no task orders more than a day's minutes.
+    over many tasks and no task orders more than a day's minutes. Copies of a view
+    follow one another in that order; the last one stands for all.
     """
     minute = ["day", "session_id", "_minute"]
     seen = (views.select("day", "session_id", F.date_trunc("minute", "ts").alias("_minute"), "ts",
-                         page_of(F.col("url")).alias("page")).distinct())
+                         page_of(F.col("url")).alias("page")))
     in_minute = Window.partitionBy(*minute).orderBy("ts", "page")
     steps = (seen.withColumn("next_page", F.lead("page").over(in_minute))
-             .withColumn("_first", F.first("page").over(in_minute)))
+             .withColumn("_next_ts", F.lead("ts").over(in_minute))
+             .withColumn("_first", F.first("page").over(in_minute))
+             .where(~(F.col("_next_ts").eqNullSafe(F.col("ts")) & F.col("next_page").eqNullSafe(F.col("page")))))
     last = steps.where(F.col("next_page").isNull()).withColumn(
         "next_page", F.lead("_first").over(Window.partitionBy("day", "session_id").orderBy("_minute")))
     moved = F.col("next_page").isNull() | (F.col("next_page") != F.col("page"))

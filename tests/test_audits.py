@@ -62,6 +62,17 @@ def test_moves_within_and_across_minutes(spark):
             (1, "/a", "/b", 2), (1, "/b", "/a", 1), (1, "/b", "/c", 1), (1, "/c", "", 1), (2, "/c", "", 1)]
 
 
+def test_copies_of_a_view_make_no_moves(spark):
+    at = dt.datetime(2026, 3, 1, 10)
+    rows = [("s", "/a", at), ("s", "/b", at), ("s", None, at + dt.timedelta(minutes=5)), (None, "/a", at)]
+    for repeats in (1, 3):
+        seen = spark.createDataFrame([(at.date(), *row) for row in rows * repeats],
+                                     "day date, session_id string, url string, ts timestamp_ntz")
+        moves = traffic.page_transitions(seen).collect()
+        assert sorted((r["page"] or "", r["next_page"] or "", r["moves"]) for r in moves) == [
+            ("", "", 1), ("/a", "", 1), ("/a", "/b", 1), ("/b", "", 1)]
+
+
 def test_repeated_lines_change_only_what_is_reported(spark, tmp_path):
     orders = ["1\t10.005\t2026-03-01 x\t1", "2\t-1\t2026-03-01\t1\t", "3\tabc\t2026-03-01\t1", None]
     seen = ["/a\ts\t2026-03-01 10:00:00", "/b\ts\t2026-03-01 10:00:00\tx", "/a\tt\t2026-03-01 10:00:00", "/a\tu\t2026-03-02"]

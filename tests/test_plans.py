@@ -62,3 +62,11 @@ def test_store_key_filters_reach_the_scan(spark, sf001):
     plan = plan_text(store.get_cell_row(spark, sf001))
     assert "PushedFilters: [IsNotNull(table_name), IsNotNull(row_key), IsNotNull(value), " \
            "EqualTo(table_name,uv_table), EqualTo(row_key,2026-03-14_lastest)]" in plan
+
+
+def test_transitions_move_each_view_once(spark, sf001):
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        traffic.page_transitions(spark, sf001).explain()
+    # The views by minute, for moves within minutes and for those across; the latter by session; the counts.
+    assert buffer.getvalue().count("Exchange hashpartitioning") == 4
